@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revledger.functions.periods import with_periods, date_from_key
 from revledger.operators.attribution import active_contracts as _active
 from revledger.operators.catalog import code_conflicts, code_map
-from revledger.plans import daily, monthly, sale
+from revledger.plans import analysis, audits, daily, monthly, sale
 from revledger.sources.tables import Warehouse
 
 AS_OF = dt.date(2024, 3, 15)
@@ -143,3 +143,119 @@ def discount_fallback_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def late_sale_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return sale.late_sale_arrivals(_wh(spark, root))
+
+
+# Audits and profiles ----------------------------------------------------------
+
+
+def missing_loads(spark: SparkSession, root: str) -> DataFrame:
+    return audits.missing_loads(_wh(spark, root))
+
+
+def snapshot_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    return audits.snapshot_load_audit(_wh(spark, root))
+
+
+def late_usage_charges(spark: SparkSession, root: str) -> DataFrame:
+    return audits.late_usage_charges(_wh(spark, root))
+
+
+def usage_by_service_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return audits.usage_by_service_cycle(_wh(spark, root))
+
+
+def unknown_service_charges(spark: SparkSession, root: str) -> DataFrame:
+    return audits.unknown_service_charges(_wh(spark, root))
+
+
+def charges_without_infrastructure(spark: SparkSession, root: str) -> DataFrame:
+    return audits.charges_without_infrastructure(_wh(spark, root))
+
+
+def charges_without_active_contract(spark: SparkSession, root: str) -> DataFrame:
+    return audits.charges_without_active_contract(_wh(spark, root))
+
+
+def duplicate_active_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_active_contracts(_wh(spark, root))
+
+
+def adjustment_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.adjustment_reason_summary(_wh(spark, root))
+
+
+def promotion_program_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audits.promotion_program_summary(_wh(spark, root))
+
+
+def prepaid_allocation_by_program(spark: SparkSession, root: str) -> DataFrame:
+    return audits.prepaid_allocation_by_program(_wh(spark, root))
+
+
+def subscriber_allocation_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return audits.subscriber_allocation_mismatch(_wh(spark, root))
+
+
+def top_contracts_by_charges(spark: SparkSession, root: str) -> DataFrame:
+    return audits.top_contracts_by_charges(_wh(spark, root), MONTHLY_LOAD)
+
+
+def approx_distinct_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    return audits.approx_distinct_subscribers(_wh(spark, root))
+
+
+def approx_charge_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return audits.approx_charge_quantiles(_wh(spark, root))
+
+
+# Statements and analyses ---------------------------------------------------------
+
+
+def subscriber_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
+    return monthly.subscriber_monthly_bill(_wh(spark, root), MONTHLY_LOAD)
+
+
+def contract_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
+    return monthly.contract_monthly_bill(_wh(spark, root), MONTHLY_LOAD)
+
+
+def daily_revenue_day_over_day(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.daily_revenue_day_over_day(_wh(spark, root), AS_OF)
+
+
+def daily_service_revenue_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.daily_service_revenue_rolling_7d(
+        analysis.daily_service_revenue_span(_wh(spark, root))
+    )
+
+
+def daily_revenue_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.daily_revenue_trend_forecast(
+        analysis.daily_service_revenue_span(_wh(spark, root))
+    )
+
+
+def province_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.province_revenue_share(monthly.monthly_close(_wh(spark, root), AS_OF))
+
+
+def daily_monthly_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.daily_monthly_reconciliation(_wh(spark, root))
+
+
+def monthly_close_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly close by province ascending (unknown first), then product."""
+    close = monthly.monthly_close(_wh(spark, root), AS_OF)
+    order = [F.asc_nulls_first("province_code"), F.asc_nulls_first("product_code")]
+    return analysis.ordered_positions(close, order, "province_code").select(
+        "position", "date", "province_code", "product_code", "revenue"
+    )
+
+
+def monthly_allocation_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """The allocation component by province descending (unknown last), then product."""
+    alloc = monthly.monthly_allocation(_wh(spark, root), AS_OF)
+    order = [F.desc_nulls_last("province_code"), F.asc_nulls_first("product_code")]
+    return analysis.ordered_positions(alloc, order, "province_code").select(
+        "position", "date", "province_code", "product_code", "money_allocate"
+    )

@@ -38,7 +38,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revledger.functions.money import charge_total, gross_up, money, report_money
+from revledger.functions.money import charge_total, gross_up, money, money_or_zero, report_money
 from revledger.functions.periods import Periods
 from revledger.operators.allocation import allocation_groups
 from revledger.operators.attribution import (
@@ -267,3 +267,51 @@ def monthly_close(wh: Warehouse, as_of: dt.date | str, rules: Rules = DEFAULT_RU
     inputs = MonthlyInputs(wh, as_of, rules)
     closed = close_components(inputs.attributed(), inputs.allocation())
     return _dated(closed, inputs.date, (*CLOSE_MEASURES, "revenue"))
+
+
+def _bill_facts(wh: Warehouse, cycle: str, rules: Rules) -> DataFrame:
+    """Usage, promotion and adjustment rows of a cycle, each with one measure.
+
+    Unlike the close, a statement counts non-numeral amounts as 0 and applies
+    no contract copies.
+    """
+    parts = {
+        "usage": (
+            "sub_usage_charge_freeze",
+            gross_up(charge_total("dom_charge", "ser_charge"), rules.gross_up),
+        ),
+        "promotion": ("sub_promotion_detail", gross_up(money_or_zero("amount"), rules.gross_up)),
+        "adjustment": ("adjustment_detail", money_or_zero("amount")),
+    }
+    frames = []
+    for part, (table, amount) in parts.items():
+        values = {p: (amount if p == part else F.lit(0)).cast("decimal(24,7)") for p in FACT_PARTS}
+        frames.append(
+            wh.load(table, cycle)
+            .where(F.col("bill_cycle") == cycle)
+            .select("contract_id", "sub_id", *[c.alias(n) for n, c in values.items()])
+        )
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def _bill() -> list[Column]:
+    return [
+        report_money(F.sum("usage")).alias("usage"),
+        report_money(F.sum("promotion")).alias("promotion"),
+        report_money(F.sum("adjustment")).alias("adjustment"),
+        report_money(F.sum("usage") - F.sum("promotion") + F.sum("adjustment")).alias("bill"),
+    ]
+
+
+def subscriber_monthly_bill(wh: Warehouse, cycle: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per-subscriber statement of a closed cycle, nothing rounded."""
+    facts = _bill_facts(wh, cycle, rules)
+    return facts.groupBy("sub_id").agg(*_bill())
+
+
+def contract_monthly_bill(wh: Warehouse, cycle: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per-contract statement of a closed cycle with its distinct subscribers."""
+    facts = _bill_facts(wh, cycle, rules)
+    return facts.groupBy("contract_id").agg(
+        F.countDistinct("sub_id").alias("subscribers"), *_bill()
+    )
