@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revledger.functions.periods import with_periods, date_from_key
 from revledger.operators.attribution import active_contracts as _active
 from revledger.operators.catalog import code_conflicts, code_map
-from revledger.plans import analysis, audits, daily, monthly, sale
+from revledger.plans import analysis, audits, backfill, daily, dimensions, monthly, sale
 from revledger.sources.tables import Warehouse
 
 AS_OF = dt.date(2024, 3, 15)
@@ -114,7 +114,8 @@ def reporting_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sale_revenue_merged(spark: SparkSession, root: str) -> DataFrame:
-    return sale.sale_revenue_merged(_wh(spark, root))
+    target = backfill.job_folder(spark, "sale_revenue_by_load", root)
+    return backfill.sale_revenue_merged_table(_wh(spark, root), target)
 
 
 def sale_revenue_month_to_date(spark: SparkSession, root: str) -> DataFrame:
@@ -259,3 +260,50 @@ def monthly_allocation_ordered(spark: SparkSession, root: str) -> DataFrame:
     return analysis.ordered_positions(alloc, order, "province_code").select(
         "position", "date", "province_code", "product_code", "money_allocate"
     )
+
+
+# Dimensions ------------------------------------------------------------------------
+
+
+def infrastructure_province_history(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.infrastructure_province_history(_wh(spark, root))
+
+
+def shop_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.shop_dimension_history(_wh(spark, root))
+
+
+def infrastructure_moves(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.infrastructure_moves(_wh(spark, root), "20240229", "20240331")
+
+
+def infrastructure_id_order_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return dimensions.infrastructure_id_order_conflicts(_wh(spark, root), DAILY_LOAD)
+
+
+def infrastructure_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    target = backfill.job_folder(spark, "infrastructure_dimension", root)
+    return dimensions.infrastructure_dimension_upsert(_wh(spark, root), target)
+
+
+def contract_dimension_upsert(spark: SparkSession, root: str) -> DataFrame:
+    target = backfill.job_folder(spark, "contract_dimension", root)
+    return dimensions.contract_dimension_upsert(_wh(spark, root), target)
+
+
+# Backfills and maintained report tables ------------------------------------------------
+
+
+def daily_service_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
+    target = backfill.job_folder(spark, "daily_service_revenue", root)
+    return backfill.daily_service_revenue_backfill(_wh(spark, root), target)
+
+
+def sale_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
+    target = backfill.job_folder(spark, "sale_revenue", root)
+    return backfill.sale_revenue_backfill(_wh(spark, root), target)
+
+
+def monthly_close_backfill(spark: SparkSession, root: str) -> DataFrame:
+    target = backfill.job_folder(spark, "monthly_close", root)
+    return backfill.monthly_close_backfill(_wh(spark, root), target)

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DAILY_TABLES = ("sub_usage_charge", "sub_infrastructure", "rp_daily_revenue", "shop")
 MONTHLY_TABLES = (
@@ -47,12 +48,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The whole table. Its schema is read once per warehouse object."""
+        schema = self._schemas.get(name)
+        if schema is None:
+            df = self.spark.read.parquet(self.path(name))
+            self._schemas[name] = df.schema
+            return df
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def load(self, name: str, key: str | Iterable[str]) -> DataFrame:
         return snapshot(self.table(name), key)
