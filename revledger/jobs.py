@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from revledger.functions.periods import with_periods, date_from_key
 from revledger.operators.attribution import active_contracts as _active
 from revledger.operators.catalog import code_conflicts, code_map
-from revledger.plans import analysis, audits, backfill, daily, dimensions, monthly, sale
+from revledger.plans import analysis, audits, backfill, daily, dimensions, export, graphs, ingest, monthly, sale
+from revledger.streaming import dedup
+from revledger.streaming import reports as stream_reports
 from revledger.sources.tables import Warehouse
 
 AS_OF = dt.date(2024, 3, 15)
@@ -307,3 +309,55 @@ def sale_revenue_backfill(spark: SparkSession, root: str) -> DataFrame:
 def monthly_close_backfill(spark: SparkSession, root: str) -> DataFrame:
     target = backfill.job_folder(spark, "monthly_close", root)
     return backfill.monthly_close_backfill(_wh(spark, root), target)
+
+
+# Graphs --------------------------------------------------------------------------------
+
+
+def shop_ancestry(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.shop_ancestry(_wh(spark, root), DAILY_LOAD)
+
+
+def shop_tree_sale_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.shop_tree_sale_revenue(_wh(spark, root), DAILY_LOAD)
+
+
+def contract_subscriber_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.contract_subscriber_groups(_wh(spark, root))
+
+
+# Ingestion, export and streams -----------------------------------------------------------
+
+
+def usage_charge_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = backfill.job_folder(spark, "usage_charge_ingest", root)
+    return ingest.usage_charge_ingest(
+        spark, f"{root}/sub_usage_charge.parquet", f"{out}/accepted", f"{out}/quarantine"
+    )
+
+
+def sale_line_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = backfill.job_folder(spark, "sale_line_ingest", root)
+    return ingest.sale_line_ingest(
+        spark, f"{root}/rp_daily_revenue.parquet", f"{out}/accepted", f"{out}/quarantine"
+    )
+
+
+def report_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    out = backfill.job_folder(spark, "report_csv_export", root)
+    return export.export_reports(_wh(spark, root), AS_OF, out)
+
+
+def sale_revenue_streaming(spark: SparkSession, root: str) -> DataFrame:
+    out = backfill.job_folder(spark, "sale_revenue_streaming", root)
+    return stream_reports.sale_revenue_streaming(_wh(spark, root), f"{out}/report", f"{out}/checkpoint")
+
+
+def usage_revenue_streaming(spark: SparkSession, root: str) -> DataFrame:
+    out = backfill.job_folder(spark, "usage_revenue_streaming", root)
+    return stream_reports.usage_revenue_streaming(_wh(spark, root), f"{out}/report", f"{out}/checkpoint")
+
+
+def usage_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    out = backfill.job_folder(spark, "usage_stream_dedup", root)
+    return dedup.usage_stream_dedup(_wh(spark, root), f"{out}/clean", f"{out}/checkpoint")
