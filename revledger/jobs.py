@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from revledger.functions.periods import with_periods, date_from_key
 from revledger.operators.attribution import active_contracts as _active
 from revledger.operators.catalog import code_conflicts, code_map
-from revledger.plans import analysis, audits, backfill, daily, dimensions, export, graphs, ingest, monthly, sale
+from revledger.plans import analysis, audits, backfill, behaviour, daily, dimensions, export, graphs, ingest, monthly, sale
 from revledger.streaming import dedup
 from revledger.streaming import reports as stream_reports
 from revledger.sources.tables import Warehouse
@@ -361,3 +361,14 @@ def usage_revenue_streaming(spark: SparkSession, root: str) -> DataFrame:
 def usage_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     out = backfill.job_folder(spark, "usage_stream_dedup", root)
     return dedup.usage_stream_dedup(_wh(spark, root), f"{out}/clean", f"{out}/checkpoint")
+
+
+# Behaviour -----------------------------------------------------------------------------
+
+
+def charge_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.charge_anomaly_scores(_wh(spark, root))
+
+
+def subscriber_usage_segments(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.subscriber_usage_segments(_wh(spark, root))

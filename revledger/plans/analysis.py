@@ -137,7 +137,7 @@ def province_revenue_share(close: DataFrame) -> DataFrame:
         *KEYS,
         "revenue",
         report_money(total).alias("province_revenue"),
-        F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")).alias("share"),
+        F.when(total != 0, F.try_divide(F.col("revenue").cast("double"), total.cast("double"))).alias("share"),
     )
 
 
