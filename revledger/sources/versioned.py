@@ -129,4 +129,5 @@ class PartitionedTable:
         paths = [f"{self.root}/{self._folder(p)}" for p in sorted(self.written())]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", self.root).schema(schema).parquet(*paths)
+        df = self.spark.read.option("basePath", self.root).schema(schema).parquet(*paths)
+        return df.select(*schema.fieldNames())
