@@ -36,8 +36,9 @@ def charge_anomaly_scores(
     * ``closed_ratio``: the day's total over the subscriber's mean closed
       monthly usage (from the frozen charges), a check against billed history.
 
-    ``score`` is the larger absolute z; ``flagged`` marks scores above
-    ``threshold``. The history window is partitioned by (subscriber, service)
+    ``score`` is the smaller absolute z when both exist (the charge departs
+    from its own history *and* from its peers), else the one that exists;
+    ``flagged`` marks scores above ``threshold``. The history window is partitioned by (subscriber, service)
     and holds at most one row per load; peer statistics are approximate
     percentiles computed per (load, service) without collecting any group.
     """
@@ -83,7 +84,7 @@ def charge_anomaly_scores(
         .withColumn("z_peers", z_peers)
         .join(closed, "sub_id", "left")
     )
-    score = F.greatest(F.abs("z_history"), F.abs("z_peers"))
+    score = F.coalesce(F.least(F.abs("z_history"), F.abs("z_peers")), F.abs("z_history"), F.abs("z_peers"))
     return out.select(
         "input_time",
         "sub_id",
