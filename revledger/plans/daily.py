@@ -13,7 +13,8 @@ For the run date ``as_of`` the report reads yesterday's usage load ``d``:
 Usage rows are reduced to one amount per subscriber (leased line) or per
 contract (channel) before they meet the dimension, so a contract or
 subscriber that owns a large share of the charges arrives at the join as a
-single row per map task; decimal sums make this exact.
+single row per map task; decimal sums make this exact. The load is scanned
+once for both branches.
 """
 
 from __future__ import annotations
@@ -69,33 +70,83 @@ def latest_infrastructure(infra: DataFrame, keys: tuple[str, ...] = ("sub_id",))
     return latest_per_key(infra, list(keys), "sub_infrastructure_id", ["province"])
 
 
+def _charges_by_key(usage: DataFrame, rules: Rules, cycle: str | None, contract_load: str | None) -> DataFrame:
+    """Daily amounts reduced per (load, product, key) in one scan and one shuffle.
+
+    The key is the subscriber for leased-line rows (of the open cycle) and the
+    paying contract for channel rows (any cycle); other services are dropped.
+    Both branches read this one aggregate, so Spark reuses its exchange.
+    """
+    cyc = F.lit(cycle) if cycle is not None else open_cycle_of_load(F.col("input_time"))
+    load = F.lit(contract_load) if contract_load is not None else contract_load_of_load(
+        F.col("input_time")
+    )
+    service = F.col("telecom_service_id")
+    leased = service.isin(*rules.leased_line_services) & (F.col("bill_cycle") == cyc)
+    channel = service.isin(*rules.channel_services)
+    return (
+        usage.where(leased | channel)
+        .select(
+            "input_time",
+            F.when(leased, F.lit(rules.leased_line_product))
+            .otherwise(F.lit(rules.channel_product))
+            .alias("product_code"),
+            F.when(leased, F.col("sub_id")).otherwise(F.col("contract_id")).alias("key"),
+            usage_amount().alias("amount"),
+        )
+        .groupBy("input_time", "product_code", "key")
+        .agg(
+            F.sum("amount").alias("revenue"),
+            # The branch flag is an aggregate output, not a grouping column, so a
+            # filter on it stays above the aggregate and both branches share one
+            # scan and one exchange.
+            F.max(F.col("product_code") == rules.leased_line_product).alias("_leased"),
+        )
+        .withColumn("contract_load", load)
+    )
+
+
+def _leased_line(keyed: DataFrame, infra: DataFrame, rules: Rules) -> DataFrame:
+    latest = latest_infrastructure(infra, ("input_time", "sub_id")).select(
+        "input_time", F.col("sub_id").alias("key"), F.col("province").alias("province_code")
+    )
+    return (
+        keyed.where(F.col("_leased"))
+        .join(latest, ["input_time", "key"], "left")
+        .groupBy("input_time", "product_code", "province_code")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+
+
+def _channel(keyed: DataFrame, contracts: DataFrame, rules: Rules) -> DataFrame:
+    """Each active contract row of the contract load yields one copy of the amount."""
+    active = active_contracts(contracts, rules).select(
+        F.col("input_time").alias("contract_load"),
+        F.col("contract_id").alias("key"),
+        area_prefix("pay_area_code", rules.area_prefix_len).alias("province_code"),
+    )
+    return (
+        keyed.where(~F.col("_leased"))
+        .join(active, ["contract_load", "key"], "left")
+        .groupBy("input_time", "product_code", "province_code")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+
+
 def leased_line_by_load(
     usage: DataFrame,
     infra: DataFrame,
     rules: Rules = DEFAULT_RULES,
     cycle: str | None = None,
 ) -> DataFrame:
-    """Leased-line revenue per (input_time, province_code), for any number of loads.
+    """Leased-line revenue per (input_time, product_code, province_code), for any loads.
 
     Each usage load is attributed with the infrastructure load of the same
     ``input_time``. ``cycle`` fixes the billing cycle; by default each load
     takes the open cycle of the run that reads it.
     """
-    cyc = F.lit(cycle) if cycle is not None else open_cycle_of_load(F.col("input_time"))
-    per_sub = (
-        usage.where(F.col("telecom_service_id").isin(*rules.leased_line_services))
-        .where(F.col("bill_cycle") == cyc)
-        .groupBy("input_time", "sub_id")
-        .agg(F.sum(usage_amount()).alias("revenue"))
-    )
-    latest = latest_infrastructure(infra, ("input_time", "sub_id")).select(
-        "input_time", "sub_id", F.col("province").alias("province_code")
-    )
-    return (
-        per_sub.join(latest, ["input_time", "sub_id"], "left")
-        .groupBy("input_time", "province_code")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    usage = usage.where(F.col("telecom_service_id").isin(*rules.leased_line_services))
+    return _leased_line(_charges_by_key(usage, rules, cycle, None), infra, rules)
 
 
 def channel_by_load(
@@ -104,31 +155,13 @@ def channel_by_load(
     rules: Rules = DEFAULT_RULES,
     contract_load: str | None = None,
 ) -> DataFrame:
-    """Private-channel revenue per (input_time, province_code), for any number of loads.
+    """Private-channel revenue per (input_time, product_code, province_code), for any loads.
 
     ``contract_load`` fixes the contract load; by default each usage load uses
     the contract load of the run that reads it.
     """
-    load = F.lit(contract_load) if contract_load is not None else contract_load_of_load(
-        F.col("input_time")
-    )
-    per_contract = (
-        usage.where(F.col("telecom_service_id").isin(*rules.channel_services))
-        .groupBy("input_time", "contract_id")
-        .agg(F.sum(usage_amount()).alias("revenue"))
-        .withColumn("contract_load", load)
-    )
-    active = active_contracts(contracts, rules)
-    provinces = active.select(
-        F.col("input_time").alias("contract_load"),
-        "contract_id",
-        area_prefix("pay_area_code", rules.area_prefix_len).alias("province_code"),
-    )
-    return (
-        per_contract.join(provinces, ["contract_load", "contract_id"], "left")
-        .groupBy("input_time", "province_code")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    usage = usage.where(F.col("telecom_service_id").isin(*rules.channel_services))
+    return _channel(_charges_by_key(usage, rules, None, contract_load), contracts, rules)
 
 
 def daily_service_revenue_by_load(
@@ -144,14 +177,8 @@ def daily_service_revenue_by_load(
     ``date`` is the load's day. The result has one row per
     (date, province_code, product_code).
     """
-    usage = usage.select(*USAGE_COLUMNS)
-    leased = leased_line_by_load(usage, infra, rules, cycle).withColumn(
-        "product_code", F.lit(rules.leased_line_product)
-    )
-    channel = channel_by_load(usage, contracts, rules, contract_load).withColumn(
-        "product_code", F.lit(rules.channel_product)
-    )
-    return _as_report(leased.unionByName(channel))
+    keyed = _charges_by_key(usage.select(*USAGE_COLUMNS), rules, cycle, contract_load)
+    return _as_report(_leased_line(keyed, infra, rules).unionByName(_channel(keyed, contracts, rules)))
 
 
 def _as_report(df: DataFrame) -> DataFrame:
@@ -186,8 +213,7 @@ def daily_leased_line_revenue(
 ) -> DataFrame:
     """Leased-line branch of the daily report."""
     usage, infra, _ = daily_inputs(wh, as_of)
-    rows = leased_line_by_load(usage.select(*USAGE_COLUMNS), infra, rules)
-    return _as_report(rows.withColumn("product_code", F.lit(rules.leased_line_product)))
+    return _as_report(leased_line_by_load(usage.select(*USAGE_COLUMNS), infra, rules))
 
 
 def daily_channel_revenue(
@@ -195,5 +221,4 @@ def daily_channel_revenue(
 ) -> DataFrame:
     """Private-channel branch of the daily report."""
     usage, _, contracts = daily_inputs(wh, as_of)
-    rows = channel_by_load(usage.select(*USAGE_COLUMNS), contracts, rules)
-    return _as_report(rows.withColumn("product_code", F.lit(rules.channel_product)))
+    return _as_report(channel_by_load(usage.select(*USAGE_COLUMNS), contracts, rules))

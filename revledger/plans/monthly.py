@@ -24,7 +24,7 @@ stacked and attributed together:
   latest infrastructure by subscriber, reduced per (contract, province) and
   only then multiplied by the contract's number of active rows;
 * other rows are reduced per (contract, product) and joined to the contract
-  rows, which yields one copy per active row.
+  rows reduced per (contract, province), whose row count multiplies them.
 
 Both paths collapse a contract that owns a large share of the charges before
 it reaches a join keyed on it. Decimal sums make every reduction exact.
@@ -41,12 +41,8 @@ from pyspark.sql import functions as F
 from revledger.functions.money import charge_total, gross_up, money, money_or_zero, report_money
 from revledger.functions.periods import Periods
 from revledger.operators.allocation import allocation_groups
-from revledger.operators.attribution import (
-    active_contracts,
-    classify_product,
-    contract_multiplicity,
-    contract_provinces,
-)
+from revledger.functions.codes import area_prefix
+from revledger.operators.attribution import active_contracts, classify_product
 from revledger.operators.latest import latest_per_key
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
@@ -112,43 +108,55 @@ def attribute_facts(
     """Fact sums per (province_code, product_code), contract copies included.
 
     ``contracts`` are the active contract rows of the cycle, ``infra`` the
-    month-end infrastructure load.
+    month-end infrastructure load. The facts are reduced once per (contract,
+    subscriber for leased-line rows, product); both attribution paths read
+    that one aggregate, and the contract rows are reduced once per (contract,
+    province) with their count, which multiplies the exact sums instead of
+    copying rows.
     """
     leased_product = F.col("product_code") == rules.leased_line_product
+    keyed = facts.groupBy(
+        "contract_id",
+        F.when(leased_product, F.col("sub_id")).alias("sub_id"),
+        "product_code",
+    ).agg(
+        *_sums(),
+        # The path flag is an aggregate output, not a grouping column, so the
+        # filters below stay above the aggregate and both paths share one scan
+        # of each fact table and one exchange.
+        F.max(F.coalesce(leased_product, F.lit(False))).alias("_leased"),
+    )
     latest = latest_per_key(infra, ["sub_id"], "sub_infrastructure_id", ["province"])
-    copies = contract_multiplicity(contracts)
+    rows = contracts.groupBy(
+        "contract_id",
+        area_prefix("pay_area_code", rules.area_prefix_len).alias("contract_province"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    per_contract = rows.groupBy("contract_id").agg(F.sum("copies").alias("copies"))
+
+    def times(df: DataFrame, province: Column, product: Column) -> DataFrame:
+        # decimal(27,7) x decimal(10,0) keeps all seven places of the sums.
+        k = F.coalesce(F.col("copies"), F.lit(1))
+        return df.select(
+            province.alias("province_code"),
+            product.alias("product_code"),
+            *[(F.col(p).cast("decimal(27,7)") * k.cast("decimal(10,0)")).alias(p) for p in FACT_PARTS],
+            *[(F.col(f"{p}_rows") * k).alias(f"{p}_rows") for p in FACT_PARTS],
+        )
 
     leased = (
-        facts.where(leased_product)
-        .groupBy("contract_id", "sub_id")
-        .agg(*_sums())
+        keyed.where(F.col("_leased"))
         .join(latest.select("sub_id", "province"), "sub_id", "left")
         .groupBy("contract_id", "province")
         .agg(*_sums())
-        .join(copies, "contract_id", "left")
-    )
-    # Copies multiply exact sums; decimal(27,7) x decimal(10,0) keeps all 7 places.
-    k = F.coalesce(F.col("copies"), F.lit(1)).cast("decimal(10,0)")
-    leased = leased.select(
-        F.col("province").alias("province_code"),
-        F.lit(rules.leased_line_product).alias("product_code"),
-        *[(F.col(p).cast("decimal(27,7)") * k).alias(p) for p in FACT_PARTS],
-        *[(F.col(f"{p}_rows") * F.coalesce(F.col("copies"), F.lit(1))).alias(f"{p}_rows") for p in FACT_PARTS],
+        .join(per_contract, "contract_id", "left")
     )
+    leased = times(leased, F.col("province"), F.lit(rules.leased_line_product))
 
-    others = (
-        facts.where(~F.coalesce(leased_product, F.lit(False)))
-        .groupBy("contract_id", "product_code")
-        .agg(*_sums())
-        .join(contract_provinces(contracts, rules), "contract_id", "left")
-        .select(
-            F.when(F.col("product_code") == rules.channel_product, F.col("contract_province")).alias(
-                "province_code"
-            ),
-            "product_code",
-            *FACT_PARTS,
-            *[f"{p}_rows" for p in FACT_PARTS],
-        )
+    others = keyed.where(~F.col("_leased")).join(rows, "contract_id", "left")
+    others = times(
+        others,
+        F.when(F.col("product_code") == rules.channel_product, F.col("contract_province")),
+        F.col("product_code"),
     )
     return leased.unionByName(others).groupBy(*KEYS).agg(*_sums())
 
