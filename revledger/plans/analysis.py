@@ -167,6 +167,16 @@ def daily_monthly_reconciliation(
     )
 
 
+def by_province(df: DataFrame, descending: bool = False) -> DataFrame:
+    """Sort a report by province for presentation.
+
+    Ascending puts unknown (NULL) provinces first, descending puts them last;
+    products follow in ascending order with NULL first.
+    """
+    province = F.desc_nulls_last("province_code") if descending else F.asc_nulls_first("province_code")
+    return df.orderBy(province, F.asc_nulls_first("product_code"))
+
+
 def ordered_positions(df: DataFrame, order: list, group_col: str) -> DataFrame:
     """Add a 1-based ``position`` in ``order`` without a single-task global sort.
 

@@ -64,3 +64,17 @@ class Warehouse:
 
     def load(self, name: str, key: str | Iterable[str]) -> DataFrame:
         return snapshot(self.table(name), key)
+
+    def snapshot_views(self, names: Iterable[str], key: str) -> dict[str, DataFrame]:
+        """One load of several tables, also registered as temporary views.
+
+        The views carry the tables' own names, so SQL written against the
+        warehouse (``SELECT ... FROM sub_usage_charge``) reads exactly that
+        load; the returned frames are the same data for DataFrame code.
+        """
+        frames = {}
+        for name in names:
+            df = self.load(name, key)
+            df.createOrReplaceTempView(name)
+            frames[name] = df
+        return frames

@@ -81,3 +81,30 @@ def test_code_map_keeps_elements_as_written(spark):
     )
     got = sorted((r[0], r[2]) for r in code_map(catalog).collect())
     assert got == [("01", "41.01"), ("01", "41.02"), ("02", ""), ("02", "41.02"), ("03", " 41.03")]
+
+
+def test_snapshot_views_expose_one_load(spark):
+    from warehouse import make_warehouse
+
+    from revledger.sources.tables import Warehouse
+
+    root = make_warehouse(
+        spark,
+        {"shop": ("shop_id province input_time", [(1, "Q001", "20240313"), (1, "Q002", "20240314"), (2, None, "20240314")])},
+    )
+    frames = Warehouse(spark, root).snapshot_views(["shop"], "20240314")
+    assert frames["shop"].count() == 2
+    assert spark.sql("SELECT count(*) FROM shop WHERE province = 'Q002'").first()[0] == 1
+
+
+def test_by_province_orders_unknown_first_or_last(spark):
+    from revledger.plans.analysis import by_province
+
+    df = spark.createDataFrame(
+        [("Q002", "01"), (None, "02"), ("Q001", None), ("Q001", "01"), (None, None)],
+        "province_code string, product_code string",
+    )
+    assert [tuple(r) for r in by_province(df).collect()] == [
+        (None, None), (None, "02"), ("Q001", None), ("Q001", "01"), ("Q002", "01")
+    ]
+    assert [r[0] for r in by_province(df, descending=True).collect()] == ["Q002", "Q001", "Q001", None, None]
