@@ -209,13 +209,33 @@ def sale_revenue_month_to_date(merged: DataFrame) -> DataFrame:
 
 
 def shop_sale_revenue(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sale revenue per (date, shop, product) over all loads."""
-    m = matched_lines(
-        wh.table("rp_daily_revenue"), wh.table("shop"), wh.table("product_catalog"), rules
+    """Sale revenue per (date, shop, product) over all loads.
+
+    Matches are counted before the shop join: lines are reduced per (load,
+    shop, date, product) and multiplied by the number of rows their shop has
+    in that load, which equals counting every (line, shop row) match.
+    """
+    per_shop = (
+        reportable(wh.table("rp_daily_revenue"), rules)
+        .select(
+            "input_time",
+            "shop_id",
+            "accounting_code",
+            date_from_key("sale_trans_date").alias("date"),
+            line_net(rules).alias("net_amount"),
+        )
+        .join(catalog_codes(wh.table("product_catalog"), rules), "accounting_code")
+        .groupBy("input_time", "shop_id", "date", "product_code")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("net_amount").alias("revenue"))
     )
-    return m.groupBy("date", "shop_id", "product_code").agg(
-        F.count(F.lit(1)).alias("lines"),
-        report_money(F.sum("net_amount")).alias("revenue"),
+    shop_rows = wh.table("shop").groupBy("input_time", "shop_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return (
+        per_shop.join(shop_rows, ["input_time", "shop_id"])
+        .groupBy("date", "shop_id", "product_code")
+        .agg(
+            F.sum(F.col("lines") * F.col("_rows")).alias("lines"),
+            report_money(F.sum(F.col("revenue") * F.col("_rows").cast("decimal(10,0)"))).alias("revenue"),
+        )
     )
 
 

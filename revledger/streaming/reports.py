@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from revledger.functions.money import REPORT_MONEY, report_money
-from revledger.functions.periods import date_from_key
 from revledger.plans import daily, sale
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
 from revledger.sources.versioned import VersionedTable
-from revledger.streaming.sources import AccumulateSink, UpsertSink, stream_table
+from revledger.streaming.sources import AccumulateSink, stream_table
 
 REPORT_KEYS = ("date", "province_code", "product_code")
 REPORT_SCHEMA = StructType(
@@ -35,38 +34,28 @@ def sale_revenue_streaming(
 ) -> DataFrame:
     """Sale revenue by transaction date, updated as sale line files arrive.
 
-    Lines are matched with the shop rows of their own load and with the
-    catalog (both static lookups), and summed by a stateful streaming
-    aggregation per (date, province, product). In update mode every
-    micro-batch emits the complete totals of the keys it changed, which the
-    sink upserts; late lines simply update their date's row. Progress and
-    aggregation state live in ``checkpoint``.
+    Each micro-batch is judged with the batch report's rules: lines meet the
+    shop rows of their own load and the catalog, are reduced per (load, shop,
+    date, product) before the shop join, so the flagship shop arrives at the
+    join as one row per task, and add their net amounts to the (date,
+    province, product) rows of the report. Late lines simply add to their
+    transaction date's row. Progress lives in ``checkpoint``; a batch applied
+    once is never applied again.
     """
     spark = wh.spark
     schema = wh.table("rp_daily_revenue").schema
     lines = stream_table(spark, wh.path("rp_daily_revenue"), schema)
-    shops = wh.table("shop").select("input_time", "shop_id", F.col("province").alias("province_code"))
-    codes = sale.catalog_codes(wh.table("product_catalog"), rules)
-    matched = (
-        sale.reportable(lines, rules)
-        .select(
-            "input_time",
-            "shop_id",
-            "accounting_code",
-            date_from_key("sale_trans_date").alias("date"),
-            sale.line_net(rules).alias("net_amount"),
-        )
-        .join(codes, "accounting_code")
-        .join(shops, ["input_time", "shop_id"])
-    )
-    totals = matched.groupBy(*REPORT_KEYS).agg(F.sum("net_amount").alias("revenue"))
+    shops = wh.table("shop")
+    catalog = wh.table("product_catalog")
+
+    def contribute(batch: DataFrame) -> DataFrame:
+        loads = batch.select("input_time").distinct()
+        rows = sale.sale_revenue_by_load(batch, shops.join(loads, "input_time", "left_semi"), catalog, rules)
+        return rows.select(*REPORT_KEYS, report_money(F.col("revenue")).alias("revenue"))
+
     table = VersionedTable(spark, target)
-    sink = UpsertSink(
-        table,
-        REPORT_KEYS,
-        lambda b: b.select(*REPORT_KEYS, report_money(F.col("revenue")).alias("revenue")),
-    )
-    _run(totals.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    sink = AccumulateSink(table, REPORT_KEYS, ["revenue"], contribute)
+    _run(lines.writeStream.foreachBatch(sink), checkpoint)
     return table.read(REPORT_SCHEMA)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,37 +37,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-class UpsertSink:
-    """``foreachBatch`` sink replacing report rows by key (NULL keys match).
-
-    Each micro-batch carries complete values for the keys it touches, so
-    applying a batch twice gives the same table; a batch recorded as applied
-    is skipped outright.
-    """
-
-    def __init__(self, table: VersionedTable, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame]):
-        self.table = table
-        self.keys = list(keys)
-        self.prepare = prepare
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        marker = f"batch-{batch_id:012d}"
-        if marker in self.table.applied():
-            return
-        updates = self.prepare(batch)
-        current = self.table.read(updates.schema)
-        if current is None:
-            merged = updates
-        else:
-            kept = current.join(updates, _key_match(current, updates, self.keys), "left_anti")
-            merged = kept.unionByName(updates)
-        self.table.write(merged, applied_key=marker)
-
-
 class AccumulateSink:
     """``foreachBatch`` sink adding each batch's contribution to report rows.
 
