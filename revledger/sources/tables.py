@@ -65,6 +65,12 @@ class Warehouse:
     def load(self, name: str, key: str | Iterable[str]) -> DataFrame:
         return snapshot(self.table(name), key)
 
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of arriving files, with the table's own schema."""
+        from revledger.streaming.sources import stream_table
+
+        return stream_table(self.spark, self.path(name), self.table(name).schema)
+
     def snapshot_views(self, names: Iterable[str], key: str) -> dict[str, DataFrame]:
         """One load of several tables, also registered as temporary views.
 
@@ -78,3 +84,24 @@ class Warehouse:
             df.createOrReplaceTempView(name)
             frames[name] = df
         return frames
+
+
+class CatalogWarehouse(Warehouse):
+    """Tables of a metastore database (for instance Hive tables) instead of files.
+
+    Loads are selected the same way; on a table partitioned by
+    ``input_time`` the comparison prunes partitions in the metastore.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+        self.database = database
+
+    def path(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(self.path(name))
+
+    def stream(self, name: str) -> DataFrame:
+        return self.spark.readStream.table(self.path(name))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revledger.sources.tables import Warehouse
-from revledger.streaming.sources import _is_dir, stream_table
+from revledger.streaming.sources import is_dir
 
 
 class DedupSink:
@@ -27,7 +27,7 @@ class DedupSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.distinct()
-        if _is_dir(spark, self.target):
+        if is_dir(spark, self.target):
             loads = [r[0] for r in batch.select("input_time").distinct().collect()]
             written = spark.read.schema(batch.schema).parquet(self.target).where(
                 F.col("input_time").isin(loads)
@@ -45,7 +45,7 @@ def usage_stream_dedup(wh: Warehouse, target: str, checkpoint: str) -> DataFrame
     """
     spark = wh.spark
     source = wh.table("sub_usage_charge")
-    stream = stream_table(spark, wh.path("sub_usage_charge"), source.schema)
+    stream = wh.stream("sub_usage_charge")
     query = (
         stream.writeStream.foreachBatch(DedupSink(target))
         .option("checkpointLocation", checkpoint)

@@ -11,7 +11,7 @@ from revledger.plans import daily, sale
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
 from revledger.sources.versioned import VersionedTable
-from revledger.streaming.sources import AccumulateSink, stream_table
+from revledger.streaming.sources import AccumulateSink
 
 REPORT_KEYS = ("date", "province_code", "product_code")
 REPORT_SCHEMA = StructType(
@@ -43,8 +43,7 @@ def sale_revenue_streaming(
     once is never applied again.
     """
     spark = wh.spark
-    schema = wh.table("rp_daily_revenue").schema
-    lines = stream_table(spark, wh.path("rp_daily_revenue"), schema)
+    lines = wh.stream("rp_daily_revenue")
     shops = wh.table("shop")
     catalog = wh.table("product_catalog")
 
@@ -71,8 +70,7 @@ def usage_revenue_streaming(
     report. A load's rows hold its final value once its last file is in.
     """
     spark = wh.spark
-    schema = wh.table("sub_usage_charge").schema
-    usage = stream_table(spark, wh.path("sub_usage_charge"), schema)
+    usage = wh.stream("sub_usage_charge")
     infra = wh.table("sub_infrastructure")
     contracts = wh.table("collection_management")
 

@@ -1,6 +1,7 @@
 """Operators against brute-force versions on random inputs with odd rows."""
 
 import itertools
+import os
 import random
 from collections import defaultdict
 from decimal import Decimal as D
@@ -108,3 +109,16 @@ def test_by_province_orders_unknown_first_or_last(spark):
         (None, None), (None, "02"), ("Q001", None), ("Q001", "01"), ("Q002", "01")
     ]
     assert [r[0] for r in by_province(df, descending=True).collect()] == ["Q002", "Q001", "Q001", None, None]
+
+
+def test_catalog_warehouse_reads_metastore_tables(spark):
+    from revledger.plans import daily
+    from revledger.sources.tables import CatalogWarehouse, Warehouse
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS billing_test")
+    for name in ("sub_usage_charge", "sub_infrastructure", "collection_management"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.mode("overwrite").saveAsTable(f"billing_test.{name}")
+    from_files = daily.daily_service_revenue(Warehouse(spark, root), "2024-03-15").collect()
+    from_catalog = daily.daily_service_revenue(CatalogWarehouse(spark, "billing_test"), "2024-03-15").collect()
+    assert sorted(map(tuple, from_files), key=repr) == sorted(map(tuple, from_catalog), key=repr)
