@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 DAILY_TABLES = ("sub_usage_charge", "sub_infrastructure", "rp_daily_revenue", "shop")
 MONTHLY_TABLES = (
@@ -38,6 +38,31 @@ def snapshot(df: DataFrame, key: str | Iterable[str]) -> DataFrame:
     return df.where(F.col(LOAD_COLUMN).isin(list(key)))
 
 
+def _load_key_as_text(schema: StructType) -> StructType:
+    """Keep ``input_time`` text: a partition folder name would otherwise be read as a number."""
+    return StructType(
+        [StructField(f.name, StringType(), f.nullable) if f.name == LOAD_COLUMN else f for f in schema.fields]
+    )
+
+
+def write_by_load(df: DataFrame, path: str, files_per_load: int = 16, mode: str = "overwrite") -> None:
+    """Store a table partitioned by ``input_time``, one folder per load.
+
+    Selecting a load then reads only that load's folder (partition pruning),
+    whatever the file layout of the source. Each load is spread over
+    ``files_per_load`` writer tasks by a hash of its rows, so choose it from
+    the size of one load (about one file per few hundred megabytes); reruns
+    replace only the loads present in ``df``.
+    """
+    (
+        df.repartition(F.col(LOAD_COLUMN), F.pmod(F.xxhash64(*df.columns), F.lit(files_per_load)))
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(LOAD_COLUMN)
+        .parquet(path)
+    )
+
+
 class Warehouse:
     """Tables stored as Parquet under one root folder.
 
@@ -57,9 +82,8 @@ class Warehouse:
         """The whole table. Its schema is read once per warehouse object."""
         schema = self._schemas.get(name)
         if schema is None:
-            df = self.spark.read.parquet(self.path(name))
-            self._schemas[name] = df.schema
-            return df
+            schema = _load_key_as_text(self.spark.read.parquet(self.path(name)).schema)
+            self._schemas[name] = schema
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def load(self, name: str, key: str | Iterable[str]) -> DataFrame:

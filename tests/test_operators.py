@@ -122,3 +122,27 @@ def test_catalog_warehouse_reads_metastore_tables(spark):
     from_files = daily.daily_service_revenue(Warehouse(spark, root), "2024-03-15").collect()
     from_catalog = daily.daily_service_revenue(CatalogWarehouse(spark, "billing_test"), "2024-03-15").collect()
     assert sorted(map(tuple, from_files), key=repr) == sorted(map(tuple, from_catalog), key=repr)
+
+
+def test_load_partitioned_copy_prunes_and_agrees(spark):
+    import tempfile
+
+    from revledger.plans import monthly
+    from revledger.sources.tables import TABLES, Warehouse, write_by_load
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    dst = tempfile.mkdtemp(prefix="by-load-")
+    for name in TABLES:
+        df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+        target = os.path.join(dst, f"{name}.parquet")
+        if "input_time" in df.columns:
+            write_by_load(df, target)
+        else:
+            df.write.parquet(target)
+    flat = monthly.monthly_close(Warehouse(spark, src), "2024-03-15").collect()
+    parted_wh = Warehouse(spark, dst)
+    parted = monthly.monthly_close(parted_wh, "2024-03-15")
+    assert sorted(map(tuple, flat), key=repr) == sorted(map(tuple, parted.collect()), key=repr)
+    assert parted_wh.table("sub_usage_charge_freeze").schema["input_time"].dataType.simpleString() == "string"
+    plan = parted_wh.load("sub_usage_charge_freeze", "20240201")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(input_time" in plan
