@@ -372,3 +372,14 @@ def charge_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def subscriber_usage_segments(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.subscriber_usage_segments(_wh(spark, root))
+
+
+# Added reports -------------------------------------------------------------------------
+
+
+def allocation_merge_summary(spark: SparkSession, root: str) -> DataFrame:
+    return monthly.allocation_merge_summary(_wh(spark, root), MONTHLY_LOAD)
+
+
+def late_sale_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sale.late_sale_revenue(_wh(spark, root))

@@ -323,3 +323,17 @@ def contract_monthly_bill(wh: Warehouse, cycle: str, rules: Rules = DEFAULT_RULE
     return facts.groupBy("contract_id").agg(
         F.countDistinct("sub_id").alias("subscribers"), *_bill()
     )
+
+
+def allocation_merge_summary(wh: Warehouse, load: str) -> DataFrame:
+    """Merged prepaid and reserve allocation per subscriber, province and service.
+
+    ``pairs`` counts the (prepaid, reserve) pairs and lone rows behind each
+    row and ``money_allocate`` their unrounded amount, with the close's
+    merging rules (prepaid values win, reserve values fill NULLs). Computed
+    without emitting the pairs.
+    """
+    groups = allocation_groups(wh.load("rp_allocate_prepaid", load), wh.load("rp_allocate_reserve", load))
+    return groups.groupBy("sub_id", "province", "telecom_service_id").agg(
+        F.sum("pairs").alias("pairs"), report_money(F.sum("money_allocate")).alias("money_allocate")
+    )

@@ -316,3 +316,28 @@ def late_sale_arrivals(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame
             "completed_lines"
         ),
     )
+
+
+def late_sale_revenue(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per transaction date, the sale revenue that arrived after its first load.
+
+    ``first_load`` is the earliest load with counted revenue for the date;
+    ``late_revenue`` sums the revenue of later loads and ``late_loads``
+    counts them. Lines without a valid transaction date form one NULL row.
+    """
+    from pyspark.sql import Window
+
+    per_load = (
+        sale_revenue_all_loads(wh, rules)
+        .groupBy("date", "load_date")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    first = F.min("load_date").over(Window.partitionBy("date"))
+    marked = per_load.withColumn("_first", first)
+    late = F.col("load_date") > F.col("_first")
+    return marked.groupBy("date").agg(
+        F.min("_first").alias("first_load"),
+        report_money(F.sum("revenue")).alias("revenue"),
+        report_money(F.coalesce(F.sum(F.when(late, F.col("revenue"))), F.lit(0))).alias("late_revenue"),
+        F.count(F.when(late, 1)).alias("late_loads"),
+    )
