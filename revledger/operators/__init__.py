@@ -3,8 +3,7 @@
 from revledger.operators.attribution import (
     active_contracts,
     classify_product,
-    contract_multiplicity,
-    contract_provinces,
+    contract_copies,
 )
 from revledger.operators.catalog import code_map, code_conflicts
 from revledger.operators.latest import latest_per_key
@@ -18,7 +17,6 @@ __all__ = [
     "classify_product",
     "code_conflicts",
     "code_map",
-    "contract_multiplicity",
-    "contract_provinces",
+    "contract_copies",
     "latest_per_key",
 ]

@@ -38,14 +38,14 @@ def classify_product(service: Column | str, rules: Rules = DEFAULT_RULES) -> Col
     )
 
 
-def contract_provinces(active: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``(contract_id, contract_province)`` per active contract row."""
-    return active.select(
+def contract_copies(active: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``(contract_id, contract_province, copies)`` from active contract rows.
+
+    ``copies`` counts the active rows of a contract that share a province.
+    Joining a contract's charges to this and multiplying by ``copies`` equals
+    joining them to every active row, without copying charge rows.
+    """
+    return active.groupBy(
         "contract_id",
         area_prefix("pay_area_code", rules.area_prefix_len).alias("contract_province"),
-    )
-
-
-def contract_multiplicity(active: DataFrame) -> DataFrame:
-    """``(contract_id, copies)``: how many active rows each contract has."""
-    return active.groupBy("contract_id").agg(F.count(F.lit(1)).alias("copies"))
+    ).agg(F.count(F.lit(1)).alias("copies"))

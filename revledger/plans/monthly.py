@@ -41,8 +41,7 @@ from pyspark.sql import functions as F
 from revledger.functions.money import charge_total, gross_up, money, money_or_zero, report_money
 from revledger.functions.periods import Periods
 from revledger.operators.allocation import allocation_groups
-from revledger.functions.codes import area_prefix
-from revledger.operators.attribution import active_contracts, classify_product
+from revledger.operators.attribution import active_contracts, classify_product, contract_copies
 from revledger.operators.latest import latest_per_key
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
@@ -127,10 +126,7 @@ def attribute_facts(
         F.max(F.coalesce(leased_product, F.lit(False))).alias("_leased"),
     )
     latest = latest_per_key(infra, ["sub_id"], "sub_infrastructure_id", ["province"])
-    rows = contracts.groupBy(
-        "contract_id",
-        area_prefix("pay_area_code", rules.area_prefix_len).alias("contract_province"),
-    ).agg(F.count(F.lit(1)).alias("copies"))
+    rows = contract_copies(contracts, rules)
     per_contract = rows.groupBy("contract_id").agg(F.sum("copies").alias("copies"))
 
     def times(df: DataFrame, province: Column, product: Column) -> DataFrame:

@@ -1,7 +1,6 @@
 """Approximate and fitted results against exact and brute-force computations."""
 
 import datetime as dt
-import os
 import random
 
 import numpy as np
