@@ -242,36 +242,43 @@ def shop_sale_revenue(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def staff_sale_revenue(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Completed sales per (date, staff) over all loads, each line once.
 
-    No catalog or allow-list filter applies; lines need a known shop.
+    No catalog or allow-list filter applies; lines need a known shop. Lines
+    are first reduced per (load, shop, date, staff, transaction), so a
+    flagship shop meets the shop check as one row per transaction.
     """
     lines = wh.table("rp_daily_revenue").where(
         F.col("sale_trans_status") == rules.completed_sale_status
     )
     shops = wh.table("shop").select("input_time", "shop_id")
-    l = lines.select(
+    per_transaction = lines.groupBy(
         "input_time",
         "shop_id",
+        date_from_key("sale_trans_date").alias("date"),
         "staff_id",
         "sale_trans_id",
-        date_from_key("sale_trans_date").alias("date"),
-        line_net(rules).alias("net_amount"),
-    ).join(shops, ["input_time", "shop_id"], "left_semi")
-    return l.groupBy("date", "staff_id").agg(
-        F.count(F.lit(1)).alias("lines"),
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum(line_net(rules)).alias("revenue"))
+    known = per_transaction.join(shops, ["input_time", "shop_id"], "left_semi")
+    return known.groupBy("date", "staff_id").agg(
+        F.sum("lines").alias("lines"),
         F.countDistinct("sale_trans_id").alias("transactions"),
-        report_money(F.sum("net_amount")).alias("revenue"),
+        report_money(F.sum("revenue")).alias("revenue"),
     )
 
 
 def sales_unknown_shop(wh: Warehouse) -> DataFrame:
-    """Lines whose shop has no row in the shop load of the same day."""
+    """Lines whose shop has no row in the shop load of the same day.
+
+    Lines are reduced per (load, shop) before the check, so each shop is one
+    row whatever its number of lines.
+    """
     shops = wh.table("shop").select("input_time", "shop_id")
-    return (
+    per_shop = (
         wh.table("rp_daily_revenue")
-        .select("input_time", "shop_id", money_or_zero("amount").alias("amount"))
-        .join(shops, ["input_time", "shop_id"], "left_anti")
         .groupBy("input_time", "shop_id")
-        .agg(F.count(F.lit(1)).alias("lines"), report_money(F.sum("amount")).alias("amount"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(money_or_zero("amount")).alias("amount"))
+    )
+    return per_shop.join(shops, ["input_time", "shop_id"], "left_anti").select(
+        "input_time", "shop_id", "lines", report_money(F.col("amount")).alias("amount")
     )
 
 
