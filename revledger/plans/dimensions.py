@@ -112,21 +112,33 @@ def merge_loads(
 ) -> DataFrame:
     """Upsert each load of ``source`` into ``table`` by ``key``, oldest first.
 
-    ``per_load(rows_of_one_load)`` gives the load's record per key. A load
-    whose merge was recorded is skipped, so rerunning never changes the table;
-    a load older than the newest merged one is not applied again.
+    ``per_load(rows_of_one_load)`` gives the load's record per key, with the
+    load in ``last_load``. A stored record is replaced only by a record of the
+    same or a later load, so the table always equals applying every merged
+    load in date order, even when an older load arrives after newer ones. A
+    load whose merge was recorded is skipped: rerunning changes nothing.
     """
     applied = table.applied()
-    newest = max(applied) if applied else None
     for load in _loads(source):
-        if load in applied or (newest is not None and load < newest):
+        if load in applied:
             continue
         records = per_load(source.where(F.col("input_time") == load))
         current = table.read(records.schema)
         if current is None:
             merged = records
         else:
-            merged = current.join(records.select(key), key, "left_anti").unionByName(records)
+            c, r = current.alias("c"), records.alias("r")
+            newer = F.col("r.last_load").isNotNull() & (
+                F.col("c.last_load").isNull() | (F.col("r.last_load") >= F.col("c.last_load"))
+            )
+            merged = c.join(r, key, "full_outer").select(
+                key,
+                *[
+                    F.when(newer, F.col(f"r.{name}")).otherwise(F.col(f"c.{name}")).alias(name)
+                    for name in records.columns
+                    if name != key
+                ],
+            )
         table.write(merged, applied_key=load)
     return table.read()
 

@@ -126,3 +126,17 @@ def test_jdbc_round_trip_with_embedded_derby(spark):
     rows = sorted((r[1] or "", r[2]) for r in got.select("input_time", "province_code", "revenue").collect())
     expected = sorted((r[1] or "", r[2]) for r in df.where(F.col("input_time") == "20240314").collect())
     assert rows == expected
+
+
+def test_dimension_merge_accepts_an_older_load_late(spark):
+    from warehouse import make_warehouse
+
+    # s1 appears in both loads, s2 only in the older one.
+    rows = [(10, 1, "Q001", "20240301"), (11, 1, "Q002", "20240302"), (20, 2, "Q009", "20240301")]
+    cols = "sub_infrastructure_id sub_id province input_time"
+    newer_first = make_warehouse(spark, {"sub_infrastructure": (cols, [r for r in rows if r[3] == "20240302"])})
+    both = make_warehouse(spark, {"sub_infrastructure": (cols, rows)})
+    target = tempfile.mkdtemp(prefix="dimension-")
+    dimensions.infrastructure_dimension_upsert(Warehouse(spark, newer_first), target)
+    got = sorted(tuple(r) for r in dimensions.infrastructure_dimension_upsert(Warehouse(spark, both), target).collect())
+    assert got == [(1, 11, "Q002", "20240302"), (2, 20, "Q009", "20240301")]
