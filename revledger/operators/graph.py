@@ -122,28 +122,52 @@ def ancestor_pairs(nodes: DataFrame, max_rounds: int = 1024) -> DataFrame:
     return closure
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 256) -> DataFrame:
+def _symmetric(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self loops or repeats."""
+    e = edges.where(F.col("u") != F.col("v"))
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 128) -> DataFrame:
     """Components of a bipartite graph given as ``(left, right)`` edges.
 
     Returns ``left, component`` where the component is the smallest ``left``
-    id it contains. Labels spread by alternating min-propagation over the
-    edges (left -> right -> left) until no label changes.
+    id it contains. Each right node first links its left nodes to their
+    smallest one (a star, never all pairs), giving a graph over left nodes.
+    Then the large-star and small-star steps alternate until the edge set
+    stops changing; the graph ends as one star per component around its
+    smallest node, after O(log^2 n) rounds. Every step is a join or a min
+    aggregation (combined map-side), so a node with many neighbours is never
+    gathered in one row.
     """
-    edges = _materialize(edges.select("left", "right").distinct())
-    labels = edges.select("left").distinct().withColumn("label", F.col("left"))
-    labels = _materialize(labels)
+    links = edges.select("left", "right").distinct()
+    anchors = links.groupBy("right").agg(F.min("left").alias("_anchor"))
+    graph = _materialize(
+        _symmetric(links.join(anchors, "right").select(F.col("left").alias("u"), F.col("_anchor").alias("v")))
+    )
     for _ in range(max_rounds):
-        right = edges.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(right, "right")
-            .groupBy("left")
-            .agg(F.min("label").alias("label"))
-            .join(labels.withColumnRenamed("label", "_old"), "left")
-            .select("left", F.least("label", "_old").alias("label"), "_old")
+        # Large star: link every larger neighbour of u to the smallest node around u.
+        around = graph.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        large = _symmetric(
+            graph.where(F.col("v") > F.col("u"))
+            .join(around, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
         )
-        new = _materialize(new)
-        changed = new.where(F.col("label") != F.col("_old")).count()
-        labels = new.drop("_old")
-        if changed == 0:
+        # Small star: link u and its smaller neighbours to the smallest of them.
+        smaller = large.where(F.col("v") <= F.col("u"))
+        low = smaller.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+        small = _symmetric(
+            smaller.join(low, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(low.select("u", F.col("m").alias("v")))
+        )
+        small = _materialize(small)
+        unchanged = small.subtract(graph).isEmpty() and graph.subtract(small).isEmpty()
+        graph = small
+        if unchanged:
             break
-    return labels.withColumnRenamed("label", "component")
+    centre = graph.groupBy("u").agg(F.min("v").alias("_m"))
+    nodes = links.select("left").distinct()
+    return nodes.join(centre, nodes["left"] == centre["u"], "left").select(
+        "left", F.least(F.col("left"), F.coalesce(F.col("_m"), F.col("left"))).alias("component")
+    )

@@ -81,3 +81,31 @@ def test_connected_components(spark):
     df = spark.createDataFrame(edges, "left long, right long")
     got = {r["left"]: r["component"] for r in connected_components(df).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7}
+
+
+def test_connected_components_random_graphs(spark):
+    rng = random.Random(13)
+    edges = set()
+    # A long chain of contracts linked through subscribers, plus random links.
+    for i in range(60):
+        edges.add((i, 1000 + i))
+        edges.add((i + 1, 1000 + i))
+    for _ in range(150):
+        edges.add((rng.randrange(100, 400), 2000 + rng.randrange(120)))
+    df = spark.createDataFrame(sorted(edges), "left long, right long")
+    got = {r["left"]: r["component"] for r in connected_components(df).collect()}
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for left, right in edges:
+        parent[find(("l", left))] = find(("r", right))
+    groups = {}
+    for left, _ in edges:
+        groups.setdefault(find(("l", left)), set()).add(left)
+    expected = {c: min(g) for g in groups.values() for c in g}
+    assert got == expected
