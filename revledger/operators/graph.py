@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from revledger.sources.storage import shared_dir
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` reliably; it is cached first so it is computed once."""
     shared_dir(df.sparkSession)
     cached = df.persist()
@@ -49,7 +49,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         .otherwise("open")
         .alias("status"),
     )
-    state = _materialize(state)
+    state = materialize(state)
     open_count = state.where(F.col("status") == "open").count()
     for _ in range(max_rounds):
         if open_count == 0:
@@ -64,7 +64,7 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             target, (state["status"] == "open") & (state["ptr"] == target["_t"]), "left"
         )
         is_open = F.col("status") == "open"
-        state = _materialize(
+        state = materialize(
             stepped.select(
                 "id",
                 F.when(is_open & (F.col("_tstatus") == "broken"), F.lit(None))
@@ -102,7 +102,7 @@ def ancestor_pairs(nodes: DataFrame, max_rounds: int = 1024) -> DataFrame:
     )
     ids = nodes.select(F.col("id").alias("_i"))
     links = known.join(ids, known["_p"] == ids["_i"], "left_semi")
-    frontier = _materialize(
+    frontier = materialize(
         links.where(F.col("_a") != F.col("_p")).select(
             F.col("_a").alias("id"), F.col("_p").alias("ancestor")
         )
@@ -117,8 +117,8 @@ def ancestor_pairs(nodes: DataFrame, max_rounds: int = 1024) -> DataFrame:
             .where(F.col("id") != F.col("ancestor"))
             .distinct()
         )
-        frontier = _materialize(step.join(closure, ["id", "ancestor"], "left_anti"))
-        closure = _materialize(closure.unionByName(frontier))
+        frontier = materialize(step.join(closure, ["id", "ancestor"], "left_anti"))
+        closure = materialize(closure.unionByName(frontier))
     return closure
 
 
@@ -138,11 +138,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 128) -> DataFrame:
     stops changing; the graph ends as one star per component around its
     smallest node, after O(log^2 n) rounds. Every step is a join or a min
     aggregation (combined map-side), so a node with many neighbours is never
-    gathered in one row.
+    gathered in one row. ``edges`` is read several times; pass a materialized
+    frame when it is expensive to compute.
     """
     links = edges.select("left", "right").distinct()
     anchors = links.groupBy("right").agg(F.min("left").alias("_anchor"))
-    graph = _materialize(
+    graph = materialize(
         _symmetric(links.join(anchors, "right").select(F.col("left").alias("u"), F.col("_anchor").alias("v")))
     )
     for _ in range(max_rounds):
@@ -161,8 +162,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 128) -> DataFrame:
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(low.select("u", F.col("m").alias("v")))
         )
-        small = _materialize(small)
-        unchanged = small.subtract(graph).isEmpty() and graph.subtract(small).isEmpty()
+        small = materialize(small)
+        differ = (
+            small.withColumn("_new", F.lit(True))
+            .join(graph.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+        )
+        unchanged = differ.isEmpty()
         graph = small
         if unchanged:
             break

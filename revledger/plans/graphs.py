@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revledger.functions.money import report_money
-from revledger.operators.graph import ancestor_pairs, connected_components, resolve_chains
+from revledger.operators.graph import ancestor_pairs, connected_components, materialize, resolve_chains
 from revledger.plans.sale import line_net
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
@@ -66,11 +66,11 @@ def contract_subscriber_groups(wh: Warehouse, tables: tuple[str, ...] = LINK_TAB
             for t in tables
         ],
     )
+    links = materialize(links.distinct())
     comp = connected_components(links)
     sizes_c = comp.groupBy("component").agg(F.count(F.lit(1)).alias("contracts"))
     sizes_s = (
-        links.distinct()
-        .join(comp, "left")
+        links.join(comp, "left")
         .groupBy("component")
         .agg(F.countDistinct("right").alias("subscribers"))
     )
