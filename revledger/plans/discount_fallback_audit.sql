@@ -11,5 +11,5 @@ SELECT input_time, COUNT(*) AS lines,
     COUNT(*) - COUNT(taxed) AS fallback_lines,
     COUNT(*) FILTER (WHERE taxed = 0 AND untaxed IS NOT NULL AND untaxed <> 0) AS masked_lines,
     CAST(COALESCE(SUM(taxed), 0) AS DECIMAL(31,7)) AS recorded_discount,
-    CAST(COALESCE(SUM(CASE WHEN taxed IS NULL THEN round(COALESCE(untaxed, 0) * (1 + pct * 0.01) * 0.5) * 2 END), 0) AS DECIMAL(31,7)) AS fallback_discount
+    CAST(COALESCE(SUM(CASE WHEN taxed IS NULL THEN CAST(round(COALESCE(untaxed, 0) * (1 + pct * 0.01) * 0.5) * 2 AS DECIMAL(20,6)) END), 0) AS DECIMAL(31,7)) AS fallback_discount
 FROM lines GROUP BY input_time

@@ -10,8 +10,8 @@ WITH lines AS (
 ),
 net AS (
     SELECT sale_trans_detail_id,
-           COALESCE(taxed, round(untaxed * (1 + pct * 0.01) * 0.5) * 2) AS discount,
-           amount - COALESCE(taxed, round(untaxed * (1 + pct * 0.01) * 0.5) * 2) - vat AS net_amount
+           COALESCE(taxed, CAST(round(untaxed * (1 + pct * 0.01) * 0.5) * 2 AS DECIMAL(20,6))) AS discount,
+           amount - COALESCE(taxed, CAST(round(untaxed * (1 + pct * 0.01) * 0.5) * 2 AS DECIMAL(20,6))) - vat AS net_amount
     FROM lines
 )
 SELECT DISTINCT sale_trans_detail_id,

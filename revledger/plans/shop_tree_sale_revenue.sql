@@ -19,8 +19,8 @@ own AS (
     SELECT s.shop_id, COALESCE(SUM(
         COALESCE(CASE WHEN regexp_full_match(l.amount, '-?[0-9]+(\.[0-9]+)?') THEN CAST(l.amount AS DECIMAL(20,6)) END, 0)
         - COALESCE(CASE WHEN regexp_full_match(l.discount_amount_tax, '-?[0-9]+(\.[0-9]+)?') THEN CAST(l.discount_amount_tax AS DECIMAL(20,6)) END,
-                   round(COALESCE(CASE WHEN regexp_full_match(l.discount_amount, '-?[0-9]+(\.[0-9]+)?') THEN CAST(l.discount_amount AS DECIMAL(20,6)) END, 0)
-                         * (1 + COALESCE(CASE WHEN regexp_full_match(l.price_vat, '-?[0-9]+(\.[0-9]+)?') THEN CAST(l.price_vat AS DECIMAL(20,6)) END, 0) * 0.01) * 0.5) * 2)
+                   CAST(round(COALESCE(CASE WHEN regexp_full_match(l.discount_amount, '-?[0-9]+(\.[0-9]+)?') THEN CAST(l.discount_amount AS DECIMAL(20,6)) END, 0)
+                         * (1 + COALESCE(CASE WHEN regexp_full_match(l.price_vat, '-?[0-9]+(\.[0-9]+)?') THEN CAST(l.price_vat AS DECIMAL(20,6)) END, 0) * 0.01) * 0.5) * 2 AS DECIMAL(20,6)))
         - COALESCE(CASE WHEN regexp_full_match(l.vat_amount, '-?[0-9]+(\.[0-9]+)?') THEN CAST(l.vat_amount AS DECIMAL(20,6)) END, 0)
     ), 0) AS own
     FROM shops s
