@@ -1,10 +1,12 @@
 """Restartable runs of a report over many periods.
 
-Each period (a run date, a load, a closed month) is computed on its own and
-written to its own folder of the report table; a period already written is
-skipped, so a stopped backfill resumes at the first period not yet written,
-and rerunning a period replaces its rows. Independent periods may run as
-concurrent Spark jobs, each reading only its own loads.
+Each period (a run date, a load, a closed month) is written to its own folder
+of the report table; a period already written is skipped, so a stopped
+backfill resumes at the first period not yet written, and rerunning a period
+replaces its rows. The daily and sale backfills compute a batch of periods in
+one Spark job over just those loads (each usage load joined with the contract
+load its run reads), so a contract load shared by a month of runs is scanned
+once per batch rather than once per day. Monthly closes run one job each.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from revledger.functions.periods import Periods
 from revledger.plans import daily, monthly, sale
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.storage import shared_dir
@@ -56,6 +59,31 @@ def run_periods(
         return list(pool.map(one, todo))
 
 
+def run_period_batches(
+    table: PartitionedTable,
+    periods: Iterable[str],
+    compute: Callable[[list[str]], DataFrame],
+    rerun: Iterable[str] = (),
+    periods_per_job: int = 16,
+) -> list[str]:
+    """Write every period not yet written (and those in ``rerun``), oldest first.
+
+    ``compute`` returns the rows of a batch of periods, keyed by the table's
+    period column; each batch is one Spark job. Returns the periods written.
+    """
+    rerun = set(rerun)
+    done = table.written()
+    todo = [p for p in sorted(periods) if p not in done or p in rerun]
+    for i in range(0, len(todo), periods_per_job):
+        batch = todo[i : i + periods_per_job]
+        table.write_periods(batch, compute(batch))
+    return todo
+
+
+def _load_keys(periods: Iterable[str]) -> list[str]:
+    return [p.replace("-", "") for p in periods]
+
+
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -72,15 +100,26 @@ def daily_service_revenue_backfill(
     rules: Rules = DEFAULT_RULES,
     rerun: Iterable[dt.date] = (),
 ) -> DataFrame:
-    """Daily service revenue of every run date from ``start`` to ``end``."""
+    """Daily service revenue of every run date from ``start`` to ``end``.
+
+    A run reads the load of the day before, so each period is that load's day.
+    """
     schema = daily.daily_service_revenue(wh, start, rules).schema
     table = PartitionedTable(wh.spark, target, "date")
-    runs = {(d - dt.timedelta(days=1)).isoformat(): d for d in _days(start, end)}
-    run_periods(
-        table,
-        runs,
-        lambda key: daily.daily_service_revenue(wh, runs[key], rules),
-        rerun=[(d - dt.timedelta(days=1)).isoformat() for d in rerun],
+    loads = [(d - dt.timedelta(days=1)).isoformat() for d in _days(start, end)]
+
+    def compute(batch: list[str]) -> DataFrame:
+        keys = _load_keys(batch)
+        usage = wh.load("sub_usage_charge", keys)
+        contract_loads = sorted(
+            {Periods.of(dt.date.fromisoformat(p) + dt.timedelta(days=1)).prev_month_start for p in batch}
+        )
+        return daily.daily_service_revenue_by_load(
+            usage, wh.load("sub_infrastructure", keys), wh.load("collection_management", contract_loads), rules
+        )
+
+    run_period_batches(
+        table, loads, compute, rerun=[(d - dt.timedelta(days=1)).isoformat() for d in rerun]
     )
     return table.read(schema).select(*daily.REPORT_COLUMNS)
 
@@ -97,12 +136,16 @@ def sale_revenue_backfill(
     report = sale.sale_revenue(wh, start, rules)
     schema = StructType([StructField("load_date", DateType())] + report.schema.fields)
     table = PartitionedTable(wh.spark, target, "load_date")
-    runs = {(d - dt.timedelta(days=1)).isoformat(): d for d in _days(start, end)}
-    run_periods(
-        table,
-        runs,
-        lambda key: sale.sale_revenue(wh, runs[key], rules),
-        rerun=[(d - dt.timedelta(days=1)).isoformat() for d in rerun],
+    loads = [(d - dt.timedelta(days=1)).isoformat() for d in _days(start, end)]
+
+    def compute(batch: list[str]) -> DataFrame:
+        keys = _load_keys(batch)
+        return sale.sale_revenue_of_loads(
+            wh.load("rp_daily_revenue", keys), wh.load("shop", keys), wh.table("product_catalog"), rules
+        )
+
+    run_period_batches(
+        table, loads, compute, rerun=[(d - dt.timedelta(days=1)).isoformat() for d in rerun]
     )
     return table.read(schema).select("load_date", *sale.KEYS, "revenue")
 

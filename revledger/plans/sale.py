@@ -139,11 +139,11 @@ def sale_revenue(wh: Warehouse, as_of: dt.date | str, rules: Rules = DEFAULT_RUL
     return _report(rows)
 
 
-def sale_revenue_all_loads(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sale revenue per load and group over every load, in one pass."""
-    rows = sale_revenue_by_load(
-        wh.table("rp_daily_revenue"), wh.table("shop"), wh.table("product_catalog"), rules
-    )
+def sale_revenue_of_loads(
+    lines: DataFrame, shops: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Sale revenue per ``load_date`` and group for every load in ``lines``."""
+    rows = sale_revenue_by_load(lines, shops, catalog, rules)
     return rows.select(
         date_from_key("input_time").alias("load_date"),
         *KEYS,
@@ -151,6 +151,13 @@ def sale_revenue_all_loads(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
+def sale_revenue_all_loads(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Sale revenue per load and group over every load, in one pass."""
+    return sale_revenue_of_loads(
+        wh.table("rp_daily_revenue"), wh.table("shop"), wh.table("product_catalog"), rules
+    )
+
+
 def sale_revenue_merged(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sale revenue by transaction date over all loads (late lines included)."""
     return _report(

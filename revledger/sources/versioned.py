@@ -11,6 +11,8 @@ folder per version never overwrites the files a reader may be using.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -124,6 +126,32 @@ class PartitionedTable:
     def write_period(self, period: str, df: DataFrame) -> None:
         df.drop(self.column).write.mode("overwrite").parquet(f"{self.root}/{self._folder(period)}")
 
+    def write_periods(self, periods: Iterable[str], df: DataFrame) -> None:
+        """Replace the folders of ``periods`` with ``df``'s rows in one Spark job.
+
+        ``df`` carries the period column. Folders left by an earlier run of
+        these periods are first replaced by empty ones, so a period that now
+        has no rows keeps none; dynamic partition overwrite then fills the
+        periods that have rows, and every period is marked written once that
+        job has committed.
+        """
+        periods = list(periods)
+        existing = set(self._fs.children())
+        empty = df.limit(0).drop(self.column)
+        for p in periods:
+            if self._folder(p) in existing:
+                empty.write.mode("overwrite").parquet(f"{self.root}/{self._folder(p)}")
+        # Report rows per period are few: one task and one file per period.
+        (
+            df.repartition(self.column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.column)
+            .parquet(self.root)
+        )
+        for p in periods:
+            self._fs.touch(self._folder(p), "_SUCCESS")
+
     def read(self, schema: StructType) -> DataFrame:
         """All written periods; ``schema`` includes the period column."""
         paths = [f"{self.root}/{self._folder(p)}" for p in sorted(self.written())]

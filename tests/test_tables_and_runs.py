@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from revledger.plans import backfill, daily, dimensions, export, ingest
+from revledger.plans import backfill, daily, dimensions, export, ingest, sale
 from revledger.sources.files import read_catalog_csv
 from revledger.sources.jdbc import read_jdbc_snapshot, write_jdbc
 from revledger.sources.tables import Warehouse
@@ -41,6 +41,47 @@ def test_run_periods_resumes_and_replaces(spark):
     assert rows == [("2024-01-01", 1), ("2024-01-02", 1), ("2024-01-03", 1)]
 
 
+def test_period_batches_resume_and_clear_emptied_periods(spark):
+    table = PartitionedTable(spark, tempfile.mkdtemp(prefix="batches-"), "date")
+    schema = "date date, n long"
+    rows = {
+        "2024-01-01": [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 1), 2)],
+        "2024-01-02": [],
+        "2024-01-03": [(dt.date(2024, 1, 3), 5)],
+    }
+    batches = []
+
+    def compute(batch):
+        batches.append(batch)
+        return spark.createDataFrame([r for p in batch for r in rows[p]], schema)
+
+    periods = sorted(rows)
+    backfill.run_period_batches(table, periods, compute, periods_per_job=2)
+    assert batches == [["2024-01-01", "2024-01-02"], ["2024-01-03"]]
+    assert table.written() == set(periods)
+    batches.clear()
+    backfill.run_period_batches(table, periods, compute, periods_per_job=2)
+    assert batches == []
+    # A rerun of a period that no longer has rows leaves none of its old rows.
+    rows["2024-01-03"] = []
+    rows["2024-01-02"] = [(dt.date(2024, 1, 2), 7)]
+    backfill.run_period_batches(table, periods, compute, rerun=["2024-01-02", "2024-01-03"])
+    got = sorted(tuple(r) for r in table.read(spark.createDataFrame([], schema).schema).collect())
+    assert got == [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 1), 2), (dt.date(2024, 1, 2), 7)]
+
+
+def test_sale_backfill_equals_single_runs(spark, sf001):
+    wh = Warehouse(spark, sf001)
+    target = tempfile.mkdtemp(prefix="sale-backfill-")
+    start, end = dt.date(2024, 2, 27), dt.date(2024, 3, 3)
+    got = backfill.sale_revenue_backfill(wh, target, start, end).collect()
+    expected = []
+    for i in range((end - start).days + 1):
+        run = start + dt.timedelta(days=i)
+        expected += [(run - dt.timedelta(days=1), *r) for r in sale.sale_revenue(wh, run).collect()]
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+
+
 def test_daily_backfill_equals_single_runs(spark, sf001):
     wh = Warehouse(spark, sf001)
     target = tempfile.mkdtemp(prefix="daily-backfill-")
