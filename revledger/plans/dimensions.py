@@ -131,8 +131,9 @@ def merge_loads(
             newer = F.col("r.last_load").isNotNull() & (
                 F.col("c.last_load").isNull() | (F.col("r.last_load") >= F.col("c.last_load"))
             )
-            merged = c.join(r, key, "full_outer").select(
-                key,
+            # Null-safe, so a NULL key keeps one record like any other key.
+            merged = c.join(r, F.col(f"c.{key}").eqNullSafe(F.col(f"r.{key}")), "full_outer").select(
+                F.coalesce(F.col(f"r.{key}"), F.col(f"c.{key}")).alias(key),
                 *[
                     F.when(newer, F.col(f"r.{name}")).otherwise(F.col(f"c.{name}")).alias(name)
                     for name in records.columns

@@ -181,3 +181,18 @@ def test_dimension_merge_accepts_an_older_load_late(spark):
     dimensions.infrastructure_dimension_upsert(Warehouse(spark, newer_first), target)
     got = sorted(tuple(r) for r in dimensions.infrastructure_dimension_upsert(Warehouse(spark, both), target).collect())
     assert got == [(1, 11, "Q002", "20240302"), (2, 20, "Q009", "20240301")]
+
+
+def test_dimension_merge_keeps_one_record_for_a_null_key(spark):
+    from warehouse import make_warehouse
+
+    # A row without a subscriber in each of two loads: the later load's row stays, once.
+    rows = [(10, None, "Q001", "20240301"), (11, None, "Q002", "20240302"), (12, 3, "Q003", "20240302")]
+    cols = "sub_infrastructure_id sub_id province input_time"
+    root = make_warehouse(spark, {"sub_infrastructure": (cols, rows)})
+    target = tempfile.mkdtemp(prefix="dimension-")
+    got = sorted(
+        (tuple(r) for r in dimensions.infrastructure_dimension_upsert(Warehouse(spark, root), target).collect()),
+        key=repr,
+    )
+    assert got == sorted([(None, 11, "Q002", "20240302"), (3, 12, "Q003", "20240302")], key=repr)
