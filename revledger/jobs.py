@@ -323,6 +323,11 @@ def shop_dimension_history(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.shop_dimension_history(_wh(spark, root))
 
 
+def shop_province_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Province runs of shops that changed province, with the sale revenue booked in each run."""
+    return dimensions.shop_province_moves(_wh(spark, root))
+
+
 def infrastructure_moves(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers whose resolved province differs between two month-end loads."""
     return dimensions.infrastructure_moves(_wh(spark, root), "20240229", "20240331")

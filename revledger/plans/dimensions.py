@@ -14,8 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revledger.functions.money import report_money
 from revledger.functions.periods import date_from_key
 from revledger.operators.latest import latest_per_key
+from revledger.plans import sale
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
 from revledger.sources.versioned import VersionedTable
@@ -64,6 +66,50 @@ def shop_dimension_history(wh: Warehouse) -> DataFrame:
     return value_runs(wh.table("shop"), "shop_id", "input_time", "province")
 
 
+def shop_province_moves(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Province runs of every shop whose province changed, with the sale revenue of each run.
+
+    A run is a span of a shop's loads with one province, as in the shop
+    history; a shop with more than one run has moved. The shop's sale revenue
+    of each load (the completed, allow-listed, catalog-matched lines the sale
+    report counts, every catalog match included) is booked to the run holding
+    that load, which shows how much revenue the shop carried under each
+    province. Lines are reduced per (load, shop) before any join, so a shop
+    holding a large share of the lines stays one row per load.
+
+    Columns: ``shop_id, province, valid_from, valid_to, sale_loads, revenue``.
+    """
+    shops = wh.table("shop").select("input_time", "shop_id", "province")
+    runs = value_runs(shops, "shop_id", "input_time", "province")
+    moved_shops = runs.groupBy("shop_id").agg(F.count(F.lit(1)).alias("_runs")).where(F.col("_runs") > 1)
+    moved = runs.join(moved_shops.select("shop_id"), "shop_id")
+    per_load = (
+        sale.reportable(wh.table("rp_daily_revenue"), rules)
+        .select("input_time", "shop_id", "accounting_code", sale.line_net(rules).alias("net_amount"))
+        .join(sale.catalog_codes(wh.table("product_catalog"), rules), "accounting_code")
+        .groupBy("input_time", "shop_id")
+        .agg(F.sum("net_amount").alias("revenue"))
+    )
+    booked = per_load.join(shops, ["input_time", "shop_id"]).select(
+        "shop_id", date_from_key("input_time").alias("load_date"), "revenue"
+    )
+    r, b = moved.alias("r"), booked.alias("b")
+    in_run = (
+        (F.col("r.shop_id") == F.col("b.shop_id"))
+        & (F.col("b.load_date") >= F.col("r.valid_from"))
+        & (F.col("r.valid_to").isNull() | (F.col("b.load_date") < F.col("r.valid_to")))
+    )
+    return (
+        r.join(b, in_run, "left")
+        .groupBy(F.col("r.shop_id"), F.col("r.province"), F.col("r.valid_from"), F.col("r.valid_to"))
+        .agg(
+            F.countDistinct("b.load_date").alias("sale_loads"),
+            report_money(F.coalesce(F.sum("b.revenue"), F.lit(0))).alias("revenue"),
+        )
+        .select("shop_id", "province", "valid_from", "valid_to", "sale_loads", "revenue")
+    )
+
+
 def infrastructure_moves(wh: Warehouse, before: str, after: str) -> DataFrame:
     """Subscribers present in both loads whose resolved province differs."""
     infra = wh.table("sub_infrastructure")

@@ -196,3 +196,52 @@ def test_sale_line_net_amount(spark, sale_wh):
     assert got[2] == (D("34"), D("421"))
     assert got[3] == (D("0"), D("200"))
     assert got[4] == (D("0"), D("100"))
+
+
+def test_shop_province_moves(spark):
+    from revledger.plans import dimensions
+
+    cols = (
+        "shop_id accounting_code sale_trans_status amount discount_amount_tax discount_amount "
+        "price_vat vat_amount sale_trans_date sale_trans_detail_id sale_trans_id staff_id input_time"
+    )
+
+    def line(shop, amount, load, i):
+        return (shop, "41.01", "3", amount, "0", "0", "0", "0", load, i, i, 1, load)
+
+    # Shop 1 moves P1 -> P2 -> P1, with no sales in 20240303; shop 2 gets a NULL
+    # province and back; shop 3 never moves.
+    shops = [
+        (1, "P1", "20240301"), (1, "P2", "20240302"), (1, "P2", "20240303"), (1, "P1", "20240304"),
+        (2, "P5", "20240301"), (2, None, "20240302"), (2, "P5", "20240303"),
+        (3, "P9", "20240301"), (3, "P9", "20240302"),
+    ]
+    lines = [
+        line(1, "10", "20240301", 1), line(1, "20", "20240302", 2), line(1, "1", "20240302", 3),
+        line(1, "40", "20240304", 4), line(2, "5", "20240302", 5), line(3, "7", "20240301", 6),
+        (1, "63.01", "3", "900", "0", "0", "0", "0", "20240302", 7, 7, 1, "20240302"),  # not allowed
+    ]
+    root = make_warehouse(
+        spark,
+        {
+            "rp_daily_revenue": (cols, lines),
+            "product_catalog": ("product_code product_name accounting_code", [("A", "A", "41.01")]),
+            "shop": ("shop_id province input_time", shops),
+        },
+    )
+    got = dimensions.shop_province_moves(Warehouse(spark, root)).collect()
+
+    def day(d):
+        return dt.date(2024, 3, d)
+
+    assert_same_rows(
+        [tuple(r) for r in got],
+        [
+            (1, "P1", day(1), day(2), 1, D("10")),
+            (1, "P2", day(2), day(4), 1, D("21")),
+            (1, "P1", day(4), None, 1, D("40")),
+            (2, "P5", day(1), day(2), 0, D("0")),
+            (2, None, day(2), day(3), 1, D("5")),
+            (2, "P5", day(3), None, 0, D("0")),
+        ],
+    )
