@@ -36,7 +36,9 @@ def export_csv(df: DataFrame, folder: str) -> None:
 
     Dates are written as ``yyyy-MM-dd`` and NULL as an empty field. Reports
     are aggregates (one row per date, province and product), so a single
-    writer task is bounded by the report size, not by the input size.
+    writer task is bounded by the report size, not by the input size. A
+    one-partition shuffle (rather than ``coalesce(1)``) keeps the stages that
+    compute the report parallel.
     """
     out = df.select(
         [
@@ -47,7 +49,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
         ]
     )
     (
-        out.coalesce(1)
+        out.repartition(1)
         .write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
