@@ -81,6 +81,9 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         if still_open == open_count:
             break
         open_count = still_open
+    else:
+        if open_count:
+            raise RuntimeError(f"parent chains still open after {max_rounds} rounds")
     broken = F.col("status") != "root"
     return state.select(
         "id",
@@ -90,12 +93,15 @@ def resolve_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def ancestor_pairs(nodes: DataFrame, max_rounds: int = 1024) -> DataFrame:
+def ancestor_pairs(nodes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(id, ancestor)`` for every node reachable by following ``parent`` links.
 
     A node is never its own ancestor; in a loop the other members are. Each
     round extends the newest pairs by one parent step and keeps the pairs not
-    seen before, so the work is the size of the closure (nodes x depth).
+    seen before, so the work is the size of the closure (nodes x depth). The
+    rounds run until no new pair appears (the closure is finite, so they
+    end); ``max_rounds`` only bounds them, raising rather than returning a
+    partial closure.
     """
     known = nodes.where(F.col("parent").isNotNull()).select(
         F.col("id").alias("_a"), F.col("parent").alias("_p")
@@ -108,9 +114,11 @@ def ancestor_pairs(nodes: DataFrame, max_rounds: int = 1024) -> DataFrame:
         )
     )
     closure = frontier
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    rounds = 0
+    while not frontier.isEmpty():
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"ancestor closure still growing after {max_rounds} rounds")
+        rounds += 1
         step = (
             frontier.join(links, frontier["ancestor"] == links["_a"])
             .select("id", F.col("_p").alias("ancestor"))
@@ -172,6 +180,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 128) -> DataFrame:
         graph = small
         if unchanged:
             break
+    else:
+        raise RuntimeError(f"components still changing after {max_rounds} rounds")
     centre = graph.groupBy("u").agg(F.min("v").alias("_m"))
     nodes = links.select("left").distinct()
     return nodes.join(centre, nodes["left"] == centre["u"], "left").select(

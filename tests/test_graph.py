@@ -109,3 +109,18 @@ def test_connected_components_random_graphs(spark):
         groups.setdefault(find(("l", left)), set()).add(left)
     expected = {c: min(g) for g in groups.values() for c in g}
     assert got == expected
+
+
+def test_round_bounds_raise_instead_of_truncating(spark):
+    import pytest
+
+    chain = {i: i - 1 for i in range(1, 9)}
+    chain[0] = None
+    nodes = _nodes(spark, chain)
+    assert ancestor_pairs(nodes).count() == 8 * 9 // 2
+    with pytest.raises(RuntimeError):
+        ancestor_pairs(nodes, max_rounds=3).count()
+    with pytest.raises(RuntimeError):
+        resolve_chains(nodes, max_rounds=1).collect()
+    got = {r["id"]: (r["root"], r["depth"]) for r in resolve_chains(nodes).collect()}
+    assert got == {i: (0, i) for i in range(9)}
