@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from revledger.plans import daily, monthly, reference_sql, sale
+from revledger.plans import daily, dimensions, monthly, reference_sql, sale
 from revledger.sources.tables import Warehouse
 
 from helpers import assert_same_rows, duck
@@ -99,7 +99,7 @@ def test_daily_and_monthly_on_random_loads(spark, seed):
         assert_same_rows([tuple(r) for r in job(wh, as_of).collect()], expected)
 
 
-@pytest.mark.parametrize("seed", [4, 5])
+@pytest.mark.parametrize("seed", [4, 5, 6])
 def test_sale_revenue_on_random_loads(spark, seed):
     rng = random.Random(seed)
     codes = ["41.01", "41.02", "43.1", "58.99", "63.01", " 41.01", "41.010"]
@@ -117,11 +117,18 @@ def test_sale_revenue_on_random_loads(spark, seed):
             rng.choice(["10", "8", None, "x"]),
             rng.choice(MONEY),
             i,
-            rng.choice(["20240314", "20240313"]),
+            rng.choice(["20240314", "20240313", "20240312"]),
         )
         lines.append(row)
         if rng.random() < 0.1:
             lines.append(row)
+    # One row per shop and load; shops change province (NULL included) and skip loads.
+    shops = [
+        (s, rng.choice(PROVINCES), load)
+        for load in ("20240312", "20240313", "20240314")
+        for s in (1, 2, 3, 4)
+        if rng.random() < 0.85
+    ]
     root = make_warehouse(
         spark,
         {
@@ -130,7 +137,7 @@ def test_sale_revenue_on_random_loads(spark, seed):
                 "discount_amount price_vat vat_amount sale_trans_detail_id input_time",
                 lines,
             ),
-            "shop": ("shop_id province input_time", [(s, rng.choice(PROVINCES), "20240314") for s in (1, 2, 3)]),
+            "shop": ("shop_id province input_time", shops),
             "product_catalog": (
                 "product_code product_name accounting_code",
                 [("01", "A", "41.01;41.02"), ("02", "B", "41.010;43.1;"), ("02", "B2", "58.99"), ("03", "C", "41.02")],
@@ -140,3 +147,6 @@ def test_sale_revenue_on_random_loads(spark, seed):
     expected = duck(root).execute(reference_sql("sale_revenue")).fetchall()
     got = [tuple(r) for r in sale.sale_revenue(Warehouse(spark, root), dt.date(2024, 3, 15)).collect()]
     assert_same_rows(got, expected)
+    moves = duck(root).execute(reference_sql("shop_province_moves")).fetchall()
+    got = [tuple(r) for r in dimensions.shop_province_moves(Warehouse(spark, root)).collect()]
+    assert_same_rows(got, moves)
