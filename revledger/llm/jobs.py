@@ -9,11 +9,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revledger.llm import exact_copies, mixing, near_copies, packing, quality
-from revledger.llm.tables import table
+from revledger.llm import (
+    exact_copies,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    repeated_lines,
+    secrets,
+    token_counts,
+    url_filter,
+)
+from revledger.llm.tables import new_folder, table
 
 
 def tokenizer_file(name: str) -> str:
@@ -67,3 +78,59 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with equal texts apart from white space, and which of them stays."""
     return exact_copies.copy_groups(table(spark, root, "documents"))
+
+
+def token_counts_of_documents(spark: SparkSession, root: str, cache: str | None = None) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds 512 tokens.
+
+    Name a lasting ``cache`` folder to encode only texts that no earlier run
+    has seen; without one the run starts with an empty cache of its own.
+    """
+    counts = token_counts.token_counts(
+        table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), cache or new_folder(spark, "token-counts")
+    )
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL: a rule's, or that of its host's reputation."""
+    pages = table(spark, root, "pages")
+    outcomes = url_filter.outcomes_by_document(pages, table(spark, root, "labels"))
+    return url_filter.judged_pages(pages, outcomes)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where secrets stand in every document: counts, a digest of the patterns' finds, and all spans."""
+    documents = table(spark, root, "documents")
+    found = secrets.find_secrets(documents, secrets.fit_tagger(documents))
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        of_kind("assign"),
+        of_kind("access"),
+        of_kind("hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_lines_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every document that an earlier line repeats, give or take one character."""
+    documents = table(spark, root, "documents")
+    found = repeated_lines.repeated_lines(documents)
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))
+    return rows.join(found, ["doc_id", "text_hash"], "left").select(
+        "doc_id", "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped_lines")
+    )
