@@ -15,13 +15,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(20, 6)
-"""Type of one parsed money value."""
+MONEY = DecimalType(22, 6)
+"""Type of one parsed money value; leaves room to sum and gross up without losing digits."""
 
 REPORT_MONEY = DecimalType(31, 7)
 """Type of every measure in a report: room for sums and one gross-up digit."""
 
-NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+STEPS_PER_UNIT = DecimalType(13, 9)
+"""Type of a VAT factor divided by a rounding step."""
+
+NUMERAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,9 +36,14 @@ def is_numeral(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """Parse money text as ``decimal(20,6)``; NULL unless a plain numeral."""
+    """Parse money text as ``MONEY``; NULL unless a plain numeral.
+
+    A numeral too large for the type is an error: as a missing value it would
+    silently drop out of every sum.
+    """
     c = _col(c)
-    return F.when(is_numeral(c), c.try_cast(MONEY))
+    too_large = F.raise_error(F.concat(F.lit("money value too large: "), c))
+    return F.when(is_numeral(c), F.coalesce(c.try_cast(MONEY), too_large))
 
 
 def money_or_zero(c: Column | str) -> Column:
@@ -76,8 +84,10 @@ def effective_discount(
     percentage and rounded to a multiple of ``step``.
     """
     recorded = money(taxed)
-    pct = money_or_zero(vat_percent) * F.lit(Decimal("0.01"))
-    computed = round_to_step(money_or_zero(untaxed) * (F.lit(Decimal(1)) + pct), step)
+    # How many steps one unit of the untaxed discount makes. In a narrow type the
+    # product keeps all its digits, so nothing is rounded before the real rounding.
+    steps = (F.lit(Decimal(1) / step) + money_or_zero(vat_percent) * F.lit(Decimal("0.01") / step)).cast(STEPS_PER_UNIT)
+    computed = F.round(money_or_zero(untaxed) * steps, 0) * F.lit(step)
     return F.coalesce(recorded, computed)
 
 

@@ -31,22 +31,33 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _recorded(spark: SparkSession, root: str, report: str, rows: DataFrame) -> DataFrame:
+    """Add a run's rows to the report's table and return them as written.
+
+    The table has one folder for each run date, so a rerun replaces its rows
+    instead of adding them again.
+    """
+    folder = f"{backfill.job_folder(spark, report, root)}/run_date={AS_OF.isoformat()}"
+    rows.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 # Reports -------------------------------------------------------------------
 
 
 def sale_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Net shop sales of yesterday's load by transaction date, shop province and catalog product."""
-    return sale.sale_revenue(_wh(spark, root), AS_OF)
+    return _recorded(spark, root, "sale_revenue", sale.sale_revenue(_wh(spark, root), AS_OF))
 
 
 def daily_service_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Provisional usage revenue of yesterday's load for the leased-line and private-channel products, by province."""
-    return daily.daily_service_revenue(_wh(spark, root), AS_OF)
+    return _recorded(spark, root, "daily_service_revenue", daily.daily_service_revenue(_wh(spark, root), AS_OF))
 
 
 def monthly_close(spark: SparkSession, root: str) -> DataFrame:
     """Close of last month: usage - promotion + adjustment + allocation, by province and product."""
-    return monthly.monthly_close(_wh(spark, root), AS_OF)
+    return _recorded(spark, root, "monthly_close", monthly.monthly_close(_wh(spark, root), AS_OF))
 
 
 # Report stages ---------------------------------------------------------------
@@ -182,7 +193,7 @@ def missing_loads(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows and repeated rows of every load of every billing table."""
-    return audits.snapshot_load_audit(_wh(spark, root))
+    return _recorded(spark, root, "snapshot_load_audit", audits.snapshot_load_audit(_wh(spark, root)))
 
 
 def late_usage_charges(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,11 @@ def daily_service_revenue_span(
     in_span = (F.col("input_time") >= first) & (F.col("input_time") <= last)
     usage = wh.table("sub_usage_charge").where(in_span)
     infra = wh.table("sub_infrastructure").where(in_span)
-    return daily.daily_service_revenue_by_load(usage, infra, wh.table("collection_management"), rules)
+    contract_loads = {
+        Periods.of(span[0] + dt.timedelta(days=i)).prev_month_start for i in range((span[1] - span[0]).days + 1)
+    }
+    contracts = wh.load("collection_management", sorted(contract_loads))
+    return daily.daily_service_revenue_by_load(usage, infra, contracts, rules)
 
 
 def _stack_sum(left: DataFrame, right: DataFrame, measures: list[str]) -> DataFrame:
@@ -146,8 +150,8 @@ def daily_monthly_reconciliation(
 ) -> DataFrame:
     """A month's provisional daily revenue against its closed usage."""
     nxt = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    in_month = (F.col("date") >= F.lit(month)) & (F.col("date") < F.lit(nxt))
-    days = daily_service_revenue_span(wh, SPAN, rules).where(in_month)
+    # A load is read by the run of the day after it.
+    days = daily_service_revenue_span(wh, (month + dt.timedelta(days=1), nxt), rules)
     close = monthly.monthly_close(wh, nxt.replace(day=15), rules)
     both = _stack_sum(
         days.select(*KEYS, F.col("revenue").alias("daily_revenue")),
@@ -178,7 +182,7 @@ def by_province(df: DataFrame, descending: bool = False) -> DataFrame:
 
 
 def ordered_positions(df: DataFrame, order: list, group_col: str) -> DataFrame:
-    """Add a 1-based ``position`` in ``order`` without a single-task global sort.
+    """Add a 1-based ``position`` in ``order`` and return the rows sorted by it.
 
     ``order`` starts with ``group_col``. Rows are numbered within each group
     (one window partition per group), and each group's offset is the running
@@ -195,4 +199,4 @@ def ordered_positions(df: DataFrame, order: list, group_col: str) -> DataFrame:
     joined = numbered.join(offsets, F.col(group_col).eqNullSafe(F.col("_group")), "inner")
     return joined.select(
         (F.col("_offset") + F.col("_n")).cast("int").alias("position"), *df.columns
-    )
+    ).orderBy("position")

@@ -174,15 +174,15 @@ def monthly_close_backfill(
 def sale_revenue_merged_table(wh: Warehouse, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sale revenue by transaction date, kept as a table keyed by load and group.
 
-    Every load's groups are computed in one pass and written with dynamic
-    partition overwrite, one partition per load: reprocessing a load replaces
-    its contribution instead of adding it again. The result sums the stored
+    Every load's groups are computed in one pass and replace the whole table,
+    one partition per load: a load that was corrected counts once, and one
+    that has no counted line any more not at all. The result sums the stored
     contributions per group.
     """
     per_load = sale.sale_revenue_all_loads(wh, rules)
     (
         per_load.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("load_date")
         .parquet(target)
     )

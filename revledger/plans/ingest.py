@@ -67,7 +67,9 @@ def bad_date(c: str) -> Column:
 
 
 def bad_money(c: str) -> Column:
-    return F.col(c).isNotNull() & ~F.coalesce(is_numeral(c), F.lit(False))
+    """Not a plain numeral, or one that the money type cannot hold exactly."""
+    fits = is_numeral(c) & F.col(c).try_cast(MONEY).isNotNull() & ~F.col(c).rlike(r"\.[0-9]{6}[0-9]*[1-9]")
+    return F.col(c).isNotNull() & ~F.coalesce(fits, F.lit(False))
 
 
 def split_valid(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> tuple[DataFrame, DataFrame]:

@@ -129,18 +129,15 @@ class PartitionedTable:
     def write_periods(self, periods: Iterable[str], df: DataFrame) -> None:
         """Replace the folders of ``periods`` with ``df``'s rows in one Spark job.
 
-        ``df`` carries the period column. Folders left by an earlier run of
-        these periods are first replaced by empty ones, so a period that now
-        has no rows keeps none; dynamic partition overwrite then fills the
-        periods that have rows, and every period is marked written once that
-        job has committed.
+        ``df`` carries the period column. The job replaces the folders of the
+        periods that have rows when it commits, their markers included; until
+        then the old rows stay. Then every period is marked as written. An
+        old folder that still has its marker was not replaced: its period has
+        no rows any more, so it becomes an empty one.
         """
         periods = list(periods)
-        existing = set(self._fs.children())
         empty = df.limit(0).drop(self.column)
-        for p in periods:
-            if self._folder(p) in existing:
-                empty.write.mode("overwrite").parquet(f"{self.root}/{self._folder(p)}")
+        before = self.written()
         # Report rows per period are few: one task and one file per period.
         (
             df.repartition(self.column)
@@ -150,7 +147,10 @@ class PartitionedTable:
             .parquet(self.root)
         )
         for p in periods:
-            self._fs.touch(self._folder(p), "_SUCCESS")
+            if p in before and self._fs.exists(self._folder(p), "_SUCCESS"):
+                empty.write.mode("overwrite").parquet(f"{self.root}/{self._folder(p)}")
+            else:
+                self._fs.touch(self._folder(p), "_SUCCESS")
 
     def read(self, schema: StructType) -> DataFrame:
         """All written periods; ``schema`` includes the period column."""

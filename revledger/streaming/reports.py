@@ -10,8 +10,8 @@ from revledger.functions.money import REPORT_MONEY, report_money
 from revledger.plans import daily, sale
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
-from revledger.sources.versioned import VersionedTable
-from revledger.streaming.sources import AccumulateSink
+from revledger.sources.versioned import PartitionedTable
+from revledger.streaming.sources import ContributionSink
 
 REPORT_KEYS = ("date", "province_code", "product_code")
 REPORT_SCHEMA = StructType(
@@ -52,14 +52,13 @@ def sale_revenue_streaming(
         rows = sale.sale_revenue_by_load(batch, shops.join(loads, "input_time", "left_semi"), catalog, rules)
         return rows.select(*REPORT_KEYS, report_money(F.col("revenue")).alias("revenue"))
 
-    table = VersionedTable(spark, target)
-    sink = AccumulateSink(table, REPORT_KEYS, ["revenue"], contribute)
+    sink = ContributionSink(PartitionedTable(spark, target, "batch"), contribute)
     _run(lines.writeStream.foreachBatch(sink), checkpoint)
-    return table.read(REPORT_SCHEMA)
+    return sink.totals(REPORT_SCHEMA, REPORT_KEYS)
 
 
 def usage_revenue_streaming(
-    wh: Warehouse, target: str, checkpoint: str, rules: Rules = DEFAULT_RULES
+    wh: Warehouse, target: str, checkpoint: str, rules: Rules = DEFAULT_RULES, newest_complete: bool = True
 ) -> DataFrame:
     """Daily service revenue per load, kept current as usage files arrive.
 
@@ -67,7 +66,9 @@ def usage_revenue_streaming(
     load ``d`` meet the infrastructure load ``d`` and the contract load of the
     run that reads ``d``, are reduced per subscriber or contract before those
     joins, and add their amounts to the (date, province, product) rows of the
-    report. A load's rows hold its final value once its last file is in.
+    report. Loads arrive in order, so a load is complete once a later one has
+    begun. Whether the newest is complete only the caller can know: without
+    ``newest_complete`` its rows are held back until the next load begins.
     """
     spark = wh.spark
     usage = wh.stream("sub_usage_charge")
@@ -83,7 +84,10 @@ def usage_revenue_streaming(
             rules,
         )
 
-    table = VersionedTable(spark, target)
-    sink = AccumulateSink(table, REPORT_KEYS, ["revenue"], contribute)
+    sink = ContributionSink(PartitionedTable(spark, target, "batch"), contribute)
     _run(usage.writeStream.foreachBatch(sink), checkpoint)
-    return table.read(REPORT_SCHEMA)
+    rows = sink.totals(REPORT_SCHEMA, REPORT_KEYS)
+    if newest_complete:
+        return rows
+    newest = rows.select(F.max("date").alias("newest"))
+    return rows.join(newest, F.col("date") == F.col("newest"), "left_anti")

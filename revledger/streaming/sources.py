@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from revledger.sources.versioned import VersionedTable
+from revledger.sources.versioned import PartitionedTable
 
 
 def stream_table(
@@ -38,34 +38,23 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-class AccumulateSink:
-    """``foreachBatch`` sink adding each batch's contribution to report rows.
+class ContributionSink:
+    """``foreachBatch`` sink that keeps each batch's contribution to report rows.
 
-    ``contribute`` turns a micro-batch into additive measures per key; the
-    table keeps their running sums. A batch recorded as applied is skipped, so
-    a replayed batch is never counted twice.
+    ``contribute`` turns a micro-batch into additive measures per key, stored
+    as the batch's own period of ``table``. A replayed batch replaces its
+    contribution, so it counts once wherever the first attempt stopped.
     """
 
-    def __init__(
-        self,
-        table: VersionedTable,
-        keys: Sequence[str],
-        measures: Sequence[str],
-        contribute: Callable[[DataFrame], DataFrame],
-    ):
+    def __init__(self, table: PartitionedTable, contribute: Callable[[DataFrame], DataFrame]):
         self.table = table
-        self.keys = list(keys)
-        self.measures = list(measures)
         self.contribute = contribute
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        marker = f"batch-{batch_id:012d}"
-        if marker in self.table.applied():
-            return
-        delta = self.contribute(batch)
-        current = self.table.read(delta.schema)
-        stacked = delta if current is None else current.unionByName(delta)
-        merged = stacked.groupBy(*self.keys).agg(
-            *[F.sum(m).cast(delta.schema[m].dataType).alias(m) for m in self.measures]
-        )
-        self.table.write(merged, applied_key=marker)
+        self.table.write_period(f"{batch_id:012d}", self.contribute(batch))
+
+    def totals(self, schema: StructType, keys: Sequence[str]) -> DataFrame:
+        """The contributions of all batches, summed per key."""
+        rows = self.table.read(StructType([*schema.fields, StructField(self.table.column, StringType())]))
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
+        return rows.groupBy(*keys).agg(*sums).select(*schema.fieldNames())
