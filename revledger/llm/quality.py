@@ -139,14 +139,20 @@ def fit_quality(
     if not len(y):
         empty = np.zeros((0, dimensions), np.float32)
         return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, dimensions), np.float32), empty, y, neighbours, 0.5)
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.float32).reshape(len(y), TERMS)
-    weights = (np.log((1 + len(y)) / (1 + (counts > 0).sum(0))) + 0.1).astype(np.float32)
-    terms = np.log1p(counts) * weights
-    terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
+    # Worked on in place: this matrix is the largest thing the driver holds.
+    terms = np.empty((len(y), TERMS), np.float32)
+    for i, counts in enumerate(rows.column("counts")):
+        terms[i] = np.frombuffer(counts.as_buffer(), np.float32)
+    del rows
+    weights = (np.log((1 + len(y)) / (1 + np.count_nonzero(terms, axis=0))) + 0.1).astype(np.float32)
+    np.log1p(terms, out=terms)
+    terms *= weights
+    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms)), 1e-9)[:, None]
     _, directions = np.linalg.eigh(terms.T @ terms)
-    model = QualityModel(weights, np.ascontiguousarray(directions[:, -dimensions:]), terms[:0], y, neighbours, float(y.mean()))
-    model.vectors = model.embed(counts)
-    return model
+    projection = np.ascontiguousarray(directions[:, -dimensions:])
+    vectors = terms @ projection
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return QualityModel(weights, projection, vectors, y, neighbours, float(y.mean()))
 
 
 def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
