@@ -64,10 +64,8 @@ def _variant_keys(half: Column, rest: Column) -> Column:
     def without(i: Column) -> Column:
         return F.concat(F.substring(rest, F.lit(1), i - 1), F.substring(rest, i + 1, n))
 
-    deleted = F.transform(
-        F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.array(F.xxhash64(half, i, without(i)), F.xxhash64(half, without(i))),
-    )
+    places = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    deleted = F.transform(F.transform(places, lambda i: F.xxhash64(half, without(i))), lambda key, i: F.array(F.xxhash64(key, i), key))
     return F.concat(
         F.array(F.struct(F.xxhash64(half, rest).alias("key"), F.lit(True).alias("whole"))),
         F.transform(F.array_distinct(F.flatten(deleted)), lambda k: F.struct(k.alias("key"), F.lit(False).alias("whole"))),
@@ -83,7 +81,7 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
     wanted = meeting.select("h").distinct()
     texts = (
         lines.select(F.xxhash64("line").alias("h"), "line", F.struct("doc_id", "line_no").alias("place"))
-        .join(wanted, "h", "left_semi")
+        .join(wanted.hint("merge"), "h", "left_semi")
         .groupBy("h")
         .agg(F.first("line").alias("line"), F.min("place").alias("place"))
         .orderBy("place")
@@ -99,6 +97,7 @@ def _near_repeats(lines: DataFrame) -> DataFrame:
         .select("order", F.explode(_variant_keys(F.col("half"), rest)).alias("variant"))
         .select("order", "variant.*")
     )
+    variants = written(variants, "line-variants")
     earliest = (
         variants.groupBy("key")
         .agg(
