@@ -72,7 +72,7 @@ def _shingle_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFra
             found = [shingles(t, words).view("i8") for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    wanted = documents.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
+    wanted = documents.select(F.col("doc_id").alias("node"), "text").join(nodes.hint("merge"), "node", "left_semi")
     return wanted.mapInArrow(sets, StructType([wanted.schema["node"], StructField("shingles", ArrayType(LongType()))]))
 
 
@@ -85,7 +85,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     of_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
     of_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(of_a, "a").join(of_b, "b").where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
+    return pairs.join(of_a.hint("merge"), "a").join(of_b.hint("merge"), "b").where(_similar(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -104,18 +104,18 @@ def _links_by_rare_shingles(sets: DataFrame, components: DataFrame, percent: int
     # A shingle seen once links nothing, but it takes one of the places at the front.
     rare = rows.join(seen, "shingle", "left").withColumn("seen", F.coalesce("seen", F.lit(1)))
     place = F.row_number().over(Window.partitionBy("node").orderBy("seen", "shingle"))
-    front = (
-        rare.withColumn("place", place)
-        .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("seen") > 1))
-        .select("shingle", "node", "component", "n")
-    )
-    other = front.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n")))
+    front = rare.withColumn("place", place).where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("seen") > 1))
+    front = front.select("shingle", "node", "component", "n", "place")
+    # The smaller set of a pair must show its part of the overlap even earlier.
+    least_shared = F.ceil(F.col("n") * (2 * percent) / (100 + percent))
+    small = front.where(F.col("place") <= F.col("n") - least_shared + 1).drop("place")
+    large = front.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n")))
     pairs = (
-        front.join(other, "shingle")
+        small.join(large, "shingle")
         .where(
-            (F.col("node") < F.col("node_b"))
+            (F.struct("n", "node") < F.struct("n_b", "node_b"))
             & (F.col("component") != F.col("component_b"))
-            & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+            & (100 * F.col("n") >= percent * F.col("n_b"))
         )
         .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
         .distinct()
