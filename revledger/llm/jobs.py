@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
             (F.col("mix.size") * F.size("mix.positions")).alias("taken"),
             F.array_min("mix.positions").alias("position"),
         )
-        .orderBy(F.col("position").asc_nulls_last())
+        .orderBy(F.col("position").asc_nulls_last(), "doc_id")
     )
 
 
