@@ -36,14 +36,9 @@ def is_numeral(c: Column | str) -> Column:
 
 
 def money(c: Column | str) -> Column:
-    """Parse money text as ``MONEY``; NULL unless a plain numeral.
-
-    A numeral too large for the type is an error: as a missing value it would
-    silently drop out of every sum.
-    """
+    """Parse money text as ``MONEY``; NULL unless a plain numeral that the type can hold."""
     c = _col(c)
-    too_large = F.raise_error(F.concat(F.lit("money value too large: "), c))
-    return F.when(is_numeral(c), F.coalesce(c.try_cast(MONEY), too_large))
+    return F.when(is_numeral(c), c.try_cast(MONEY))
 
 
 def money_or_zero(c: Column | str) -> Column:

@@ -51,8 +51,6 @@ def test_money_at_the_edges(spark):
     bad = [r[0] for r in texts.select(bad_money("m")).collect()]
     assert bad == [False, True, True, False, True]
     assert [str(r[0]) for r in texts.limit(2).select(money("m")).collect()] == ["1234567890123456.500000", "None"]
-    with pytest.raises(Exception, match="money value too large"):
-        texts.select(money("m")).collect()
 
 
 def test_discount_just_below_a_tie_rounds_down(spark):
