@@ -8,6 +8,8 @@ candidates. Texts with the same shingles are first reduced to one. Then
 2. where a group of three or more still holds several components, its documents
    are joined exactly: by their rarest shingles, of which two similar sets must
    share one (prefix filter), comparing only documents of different components.
+   A bit map of each set bounds how much two sets can share, which rules out
+   nearly all pairs below the threshold before they leave the join.
 
 So a large group of copies costs one comparison a document, and no link is lost
 for being in a crowded group. With 30 bands of 5 a pair at similarity 0.8 is
@@ -17,7 +19,10 @@ missed by all bands once in about 150,000 times, a closer pair less often.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +35,8 @@ from revledger.operators.graph import connected_components
 
 BANDS = 30
 BAND_ROWS = 5
+PARITY_LONGS = 16
+"""Length of a set's bit map, in 64-bit numbers."""
 
 
 def _signed(documents: DataFrame, words: int) -> DataFrame:
@@ -64,16 +71,29 @@ def _signed(documents: DataFrame, words: int) -> DataFrame:
     return rows.mapInArrow(signed, schema)
 
 
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """A bit map that says for each slot whether an odd number of hashes falls into it.
+
+    Two sets' maps differ in no more bits than the sets differ in elements.
+    """
+    slots = 64 * PARITY_LONGS
+    odd = np.bincount((hashes % np.uint64(slots)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _shingle_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node, shingles`` of the documents whose id is in ``nodes``."""
+    """``node, shingles, parity`` of the documents whose id is in ``nodes``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(t, words).view("i8") for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.list_(pa.int64()))], ["node", "shingles"])
+            found = [shingles(t, words) for t in batch.column("text").to_pylist()]
+            columns = ([s.view("i8") for s in found], [_parity(s) for s in found])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), *(pa.array(c, pa.list_(pa.int64())) for c in columns)], ["node", "shingles", "parity"]
+            )
 
     wanted = documents.select(F.col("doc_id").alias("node"), "text").join(nodes.hint("merge"), "node", "left_semi")
-    return wanted.mapInArrow(sets, StructType([wanted.schema["node"], StructField("shingles", ArrayType(LongType()))]))
+    return wanted.mapInArrow(sets, StructType([wanted.schema["node"], *(StructField(c, ArrayType(LongType())) for c in ("shingles", "parity"))]))
 
 
 def _similar(a: Column, b: Column, percent: int) -> Column:
@@ -98,24 +118,27 @@ def _components(links: DataFrame) -> DataFrame:
 def _links_by_rare_shingles(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Exact links between the given documents' different components."""
     single = sets.where(F.size("shingles") > 0).join(components, "node", "left")
-    single = single.select("node", F.coalesce("component", "node").alias("component"), F.size("shingles").alias("n"), "shingles")
-    rows = single.select("node", "component", "n", F.explode("shingles").alias("shingle"))
+    single = single.select("node", F.coalesce("component", "node").alias("component"), F.size("shingles").cast("long").alias("n"), "shingles", "parity")
+    rows = single.select("node", "component", "n", "parity", F.explode("shingles").alias("shingle"))
     seen = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("seen")).where(F.col("seen") > 1)
     # A shingle seen once links nothing, but it takes one of the places at the front.
     rare = rows.join(seen, "shingle", "left").withColumn("seen", F.coalesce("seen", F.lit(1)))
     place = F.row_number().over(Window.partitionBy("node").orderBy("seen", "shingle"))
     front = rare.withColumn("place", place).where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("seen") > 1))
-    front = front.select("shingle", "node", "component", "n", "place")
+    front = front.select("shingle", "node", "component", "n", "parity", "place")
     # The smaller set of a pair must show its part of the overlap even earlier.
     least_shared = F.ceil(F.col("n") * (2 * percent) / (100 + percent))
     small = front.where(F.col("place") <= F.col("n") - least_shared + 1).drop("place")
-    large = front.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n")))
+    large = front.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "parity")))
+    differing = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_LONGS)))
+    both = F.col("n") + F.col("n_b")
     pairs = (
         small.join(large, "shingle")
         .where(
             (F.struct("n", "node") < F.struct("n_b", "node_b"))
             & (F.col("component") != F.col("component_b"))
             & (100 * F.col("n") >= percent * F.col("n_b"))
+            & ((100 + percent) * (both - differing) >= 2 * percent * both)
         )
         .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
         .distinct()
