@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revledger.sources.storage import shared_dir
 
+ARROW_ROWS = 500
+"""Rows sent to a Python worker at once: whole texts are long, and both sides hold several copies of a batch."""
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -25,5 +28,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     makes Spark compute ``df`` again.
     """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, rows = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(rows)
+    conf.set(rows, ARROW_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(rows, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
