@@ -7,13 +7,11 @@ from revledger.operators.attribution import (
 )
 from revledger.operators.catalog import code_map, code_conflicts
 from revledger.operators.latest import latest_per_key
-from revledger.operators.sizing import broadcast_if_small
 from revledger.operators.allocation import allocation_groups
 
 __all__ = [
     "active_contracts",
     "allocation_groups",
-    "broadcast_if_small",
     "classify_product",
     "code_conflicts",
     "code_map",

@@ -8,9 +8,9 @@ amount is ``amount - discount - vat_amount``, where the discount is the
 recorded taxed discount or else the untaxed discount grossed up by the VAT
 percentage and rounded to a multiple of 2.
 
-Lines are matched to the catalog first, through a broadcast of the exploded
-code lists (a few hundred rows, size checked), which is a map-side hash join
-instead of a nested loop over every (line, product). They are then reduced per
+Lines are matched to the catalog first, through its exploded code lists, an
+equality join instead of a nested loop over every (line, product). Spark
+broadcasts the lists while their size allows it. Lines are then reduced per
 (load, shop, transaction date, product) before the shop join, so the flagship
 shop reaches the shuffle as one row per map task and group.
 """
@@ -32,7 +32,6 @@ from revledger.functions.money import (
 )
 from revledger.functions.periods import Periods, date_from_key
 from revledger.operators.catalog import code_map
-from revledger.operators.sizing import broadcast_if_small
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
 
@@ -65,10 +64,8 @@ def reportable(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def catalog_codes(catalog: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``(accounting_code, product_code)`` per listing, marked for broadcast when small."""
-    return broadcast_if_small(
-        code_map(catalog, rules.code_separator).select("accounting_code", "product_code")
-    )
+    """``(accounting_code, product_code)`` per listing."""
+    return code_map(catalog, rules.code_separator).select("accounting_code", "product_code")
 
 
 def matched_lines(
@@ -295,7 +292,7 @@ def sales_unmatched_code(wh: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFra
     return (
         reportable(wh.table("rp_daily_revenue"), rules)
         .select("accounting_code", money_or_zero("amount").alias("amount"))
-        .join(broadcast_if_small(codes.distinct()), "accounting_code", "left_anti")
+        .join(codes, "accounting_code", "left_anti")
         .groupBy("accounting_code")
         .agg(F.count(F.lit(1)).alias("lines"), report_money(F.sum("amount")).alias("amount"))
     )
