@@ -344,6 +344,11 @@ def infrastructure_moves(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.infrastructure_moves(_wh(spark, root), "20240229", "20240331")
 
 
+def subscriber_province_moves_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers that changed province between two closes, with the leased-line usage booked in each."""
+    return dimensions.subscriber_province_moves_revenue(_wh(spark, root), audits.MONTHLY_LOADS)
+
+
 def infrastructure_id_order_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Subscribers whose largest version id is not their latest created record."""
     return dimensions.infrastructure_id_order_conflicts(_wh(spark, root), DAILY_LOAD)

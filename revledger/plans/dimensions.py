@@ -9,13 +9,15 @@ versioned table (:class:`~revledger.sources.versioned.VersionedTable`).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import calendar
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revledger.functions.money import report_money
+from revledger.functions.money import charge_total, gross_up, report_money
 from revledger.functions.periods import date_from_key
+from revledger.operators.attribution import active_contracts
 from revledger.operators.latest import latest_per_key
 from revledger.plans import sale
 from revledger.rules import DEFAULT_RULES, Rules
@@ -126,6 +128,61 @@ def infrastructure_moves(wh: Warehouse, before: str, after: str) -> DataFrame:
     )
 
 
+def subscriber_province_moves_revenue(
+    wh: Warehouse, cycles: Iterable[str], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Subscribers whose province changed between two closes, with the leased-line usage of both.
+
+    A close takes a subscriber's province from the infrastructure load of the
+    month's last day; closes whose load lacks the subscriber are skipped. Usage
+    is what the close books before rounding: grossed up, and counted once for
+    each active contract row of the cycle. Charges are cut down to subscribers
+    that moved and summed per contract before the contract join.
+    """
+    cycles = list(cycles)
+    month_ends = [f"{c[:6]}{calendar.monthrange(int(c[:4]), int(c[4:6]))[1]}" for c in cycles]
+    infra = wh.table("sub_infrastructure").where(F.col("input_time").isin(*month_ends) & F.col("sub_id").isNotNull())
+    provinces = resolved_per_load(infra).withColumn("cycle", F.concat(F.substring("input_time", 1, 6), F.lit("01")))
+    by_close = Window.partitionBy("sub_id").orderBy("cycle")
+    moves = provinces.select(
+        "sub_id",
+        F.lag("cycle").over(by_close).alias("cycle_before"),
+        F.col("cycle").alias("cycle_after"),
+        F.lag("province").over(by_close).alias("province_before"),
+        F.col("province").alias("province_after"),
+    ).where(F.col("cycle_before").isNotNull() & ~F.col("province_before").eqNullSafe(F.col("province_after")))
+
+    of_close = F.col("input_time").isin(*cycles)
+    copies = (
+        active_contracts(wh.table("collection_management"), rules)
+        .where(of_close & (F.col("applied_cycle") == F.col("input_time")))
+        .groupBy("input_time", "contract_id")
+        .agg(F.count(F.lit(1)).cast("decimal(10,0)").alias("copies"))
+    )
+    usage = (
+        wh.table("sub_usage_charge_freeze")
+        .where(of_close & (F.col("bill_cycle") == F.col("input_time")) & F.col("telecom_service_id").isin(*rules.leased_line_services))
+        .join(moves.select("sub_id"), "sub_id", "left_semi")
+        .groupBy("sub_id", "input_time", "contract_id")
+        .agg(F.sum(gross_up(charge_total("dom_charge", "ser_charge"), rules.gross_up)).cast("decimal(27,7)").alias("amount"))
+        .join(copies, ["input_time", "contract_id"], "left")
+        .groupBy("sub_id", "input_time")
+        .agg(F.sum(F.col("amount") * F.coalesce("copies", F.lit(1).cast("decimal(10,0)"))).alias("amount"))
+    )
+    out = moves
+    for side in ("before", "after"):
+        booked = usage.select("sub_id", F.col("input_time").alias(f"cycle_{side}"), F.col("amount").alias(f"_{side}"))
+        out = out.join(booked, ["sub_id", f"cycle_{side}"], "left")
+    return out.select(
+        "sub_id",
+        "cycle_before",
+        "cycle_after",
+        "province_before",
+        "province_after",
+        *[report_money(F.coalesce(f"_{side}", F.lit(0))).alias(f"usage_{side}") for side in ("before", "after")],
+    )
+
+
 def infrastructure_id_order_conflicts(wh: Warehouse, load: str) -> DataFrame:
     """Subscribers whose largest version id is not their latest created version."""
     infra = wh.load("sub_infrastructure", load)

@@ -245,3 +245,40 @@ def test_shop_province_moves(spark):
             (2, "P5", day(3), None, 0, D("0")),
         ],
     )
+
+
+def test_subscriber_province_moves_revenue(spark):
+    from revledger.plans import dimensions
+
+    # Subscriber 1 moves from P1 to P2 after January; 2 is missing in February and
+    # moves to an unknown province by March; 3 stays.
+    infra = [
+        (1, 1, "P9", "20240131"), (2, 1, "P1", "20240131"), (3, 1, "P2", "20240229"), (3, 1, "P2", "20240331"),
+        (4, 2, "P1", "20240131"), (5, 2, None, "20240331"),
+        (6, 3, "P1", "20240131"), (6, 3, "P1", "20240229"),
+    ]
+    january, february = "20240101", "20240201"
+    usage = [
+        (1, 101, "5", january, "100", "10", january),
+        (1, 101, "5", february, "n/a", "20", february),  # two active contract rows
+        (1, 101, "11", february, "900", "0", february),  # another service
+        (1, 101, "5", january, "900", "0", february),  # another cycle
+        (2, None, "5", january, "1", None, january),
+    ]
+    contracts = [(101, "P1-A", february, "1", february), (101, "P2-A", february, "1", february), (101, "P1-A", january, "0", january)]
+    root = make_warehouse(
+        spark,
+        {
+            "sub_infrastructure": (INFRA_COLS, infra),
+            "sub_usage_charge_freeze": ("sub_id contract_id telecom_service_id bill_cycle dom_charge ser_charge input_time", usage),
+            "collection_management": (CONTRACT_COLS, contracts),
+        },
+    )
+    got = dimensions.subscriber_province_moves_revenue(Warehouse(spark, root), [january, february, "20240301"])
+    assert_same_rows(
+        [tuple(r) for r in got.collect()],
+        [
+            (1, january, february, "P1", "P2", D("121"), D("44")),
+            (2, january, "20240301", "P1", None, D("1.1"), D("0")),
+        ],
+    )
