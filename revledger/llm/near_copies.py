@@ -30,7 +30,7 @@ from pyspark.sql import Window
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from revledger.llm.minhash import band_keys, content_key, shingles, signatures
-from revledger.llm.tables import written
+from revledger.llm.tables import send_short_batches, written
 from revledger.operators.graph import connected_components
 
 BANDS = 30
@@ -155,6 +155,7 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
     belongs to a component only through rows with the same shingles; else it
     stays. Rows that share a ``doc_id`` are linked as one document.
     """
+    send_short_batches(documents.sparkSession)
     signed = written(_signed(documents, words), "signatures")
     classes = (
         signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())

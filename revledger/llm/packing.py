@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from revledger.llm.encoding import as_bytes, encoder
+from revledger.llm.tables import send_short_batches
 
 CAPACITY = 4096
 YIELD_BYTES = 8_000_000
@@ -91,6 +92,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPA
     ``doc_tokens``, ``sequence_id`` and ``offset`` within the sequence. Rows
     that repeat, or share an id, are packed as documents of their own.
     """
+    send_short_batches(documents.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())
     schema = StructType([documents.schema["doc_id"]])

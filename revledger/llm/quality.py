@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from revledger.llm.tables import send_short_batches
+
 PATTERN_TERMS = 2048
 RATIO_TERMS = 32
 TERMS = PATTERN_TERMS + RATIO_TERMS
@@ -110,6 +112,7 @@ def fit_quality(
     either take no part; an id labelled more than once counts by its mean,
     rounded. Without any labelled document every text scores 0.5.
     """
+    send_short_batches(documents.sparkSession)
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
         .groupBy("doc_id")
@@ -157,6 +160,7 @@ def fit_quality(
 
 def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id, score`` of every row; null and empty texts score the labelled mean."""
+    send_short_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,6 +174,7 @@ def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """The rows, with all their columns, that score ``threshold`` or more."""
+    send_short_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
     text = documents.columns.index("text")
 

@@ -30,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from revledger.llm.tables import send_short_batches
+
 KINDS = ("assign", "access", "hex", "tagged")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -223,6 +225,7 @@ def fit_tagger(documents: DataFrame, max_examples: int = 3000) -> Tagger | None:
                 pa.schema([("before", pa.string()), ("word", pa.string()), ("around", pa.string()), ("tags", pa.string()), ("secret", pa.bool_())]),
             )
 
+    send_short_batches(documents.sparkSession)
     found = documents.select("text").mapInArrow(examples, EXAMPLE).withColumn("order", F.xxhash64("before", "word", "tags"))
     # The order picks the same examples in every run; both lists are bounded.
     ranked = found.groupBy("order", "secret").agg(*(F.max(c).alias(c) for c in ("before", "word", "around", "tags")))
@@ -279,6 +282,7 @@ def find_secrets(documents: DataFrame, tagger: Tagger | None) -> DataFrame:
     patterns always stay; the tagger's are added where they overlap none. Null
     and empty texts have no spans.
     """
+    send_short_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revledger.sources.storage import shared_dir
 
 ARROW_ROWS = 500
-"""Rows sent to a Python worker at once: whole texts are long, and both sides hold several copies of a batch."""
+"""Whole texts sent to a Python worker at once."""
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,6 +21,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def send_short_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches that a small executor can hold.
+
+    Executor and worker keep several copies of a batch, and whole texts are
+    long. The setting stays on the session, since Spark reads it only when a
+    result is computed.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and read back from the shared folder.
 
@@ -28,11 +38,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     makes Spark compute ``df`` again.
     """
     path = new_folder(df.sparkSession, name)
-    conf, rows = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = conf.get(rows)
-    conf.set(rows, ARROW_ROWS)
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(rows, before)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revledger.llm.encoding import encoder
+from revledger.llm.tables import send_short_batches
 
 CACHE_SCHEMA = "content binary, tokenizer string, n_tokens long"
 
@@ -29,6 +30,7 @@ def token_counts(documents: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     folder shared by the cluster, made if missing. A null text counts as empty.
     """
     spark = documents.sparkSession
+    send_short_batches(spark)
     with open(tokenizer, encoding="utf-8") as file:
         description = file.read()
     version = hashlib.sha256(f"{tokenizers.__version__}\n{description}".encode()).hexdigest()
