@@ -29,7 +29,7 @@ from revledger.llm.tables import send_short_batches
 PATTERN_TERMS = 2048
 RATIO_TERMS = 32
 TERMS = PATTERN_TERMS + RATIO_TERMS
-BLOCK_ROWS = 512
+BLOCK_ROWS = 128
 PUNCTUATION = b" \n.,!?*$%&#|-_/:;\"'()<>=+@"
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from revledger.sources.storage import shared_dir
 
 ARROW_ROWS = 500
-"""Whole texts sent to a Python worker at once."""
+"""Whole texts sent to a Python worker at once, at most."""
+ARROW_BYTES = 2_000_000
+"""Size from which a batch is sent with fewer texts."""
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,10 +27,11 @@ def send_short_batches(spark: SparkSession) -> None:
     """Send texts to Python workers in batches that a small executor can hold.
 
     Executor and worker keep several copies of a batch, and whole texts are
-    long. The setting stays on the session, since Spark reads it only when a
+    long. The settings stay on the session, since Spark reads them only when a
     result is computed.
     """
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
