@@ -6,9 +6,10 @@ equal once a character is deleted from one or both (the deletion
 neighbourhood). So
 
 1. lines meet by their halves, which leaves out all lines that no other line
-   could match;
+   of about their length could match;
 2. the others emit a hashed key for their remaining part and for each variant
-   of it with one character deleted, and equal keys are joined;
+   of it with one character deleted, as far as a line of the length that such a
+   key leads to is there, and equal keys are joined;
 3. each line is compared with the earliest one it shares a key with, by edit
    distance.
 
@@ -38,6 +39,19 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(lines: DataFrame) -> DataFrame:
+    """The lines with hashes in place of their text, so that later steps move few bytes."""
+    return lines.select(
+        "doc_id",
+        "text_hash",
+        "line_no",
+        F.unhex(F.md5("line")).alias("content"),
+        F.xxhash64("line").alias("h"),
+        F.length("line").alias("n"),
+        _halves(F.col("line")).alias("halves"),
+    )
+
+
 def _halves(line: Column) -> Column:
     """Keys of a line's first and last half, with the half's length.
 
@@ -58,30 +72,68 @@ def _halves(line: Column) -> Column:
 
 
 def _variant_keys(half: Column, rest: Column) -> Column:
-    """Keys of ``rest`` as it is and with each of its characters deleted."""
+    """Keys of ``rest`` as it is and with each of its characters deleted.
+
+    The columns ``longer``, ``shorter`` and ``equal`` tell which lengths the
+    lines have that share the half: a longer line meets the whole rest, a
+    shorter one the rest less a character, an equal one that with its place.
+    """
     n = F.length(rest)
 
     def without(i: Column) -> Column:
         return F.concat(F.substring(rest, F.lit(1), i - 1), F.substring(rest, i + 1, n))
 
-    places = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    deleted = F.transform(F.transform(places, lambda i: F.xxhash64(half, without(i))), lambda key, i: F.array(F.xxhash64(key, i), key))
-    return F.concat(
-        F.array(F.struct(F.xxhash64(half, rest).alias("key"), F.lit(True).alias("whole"))),
-        F.transform(F.array_distinct(F.flatten(deleted)), lambda k: F.struct(k.alias("key"), F.lit(False).alias("whole"))),
+    places = F.when((n > 0) & (F.col("shorter") | F.col("equal")), F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    deleted = F.transform(
+        F.transform(places, lambda i: F.xxhash64(half, without(i))),
+        lambda key, i: F.array(F.when(F.col("equal"), F.xxhash64(key, i)), F.when(F.col("shorter"), key)),
+    )
+    whole = F.array(F.when(F.col("longer"), F.struct(F.xxhash64(half, rest).alias("key"), F.lit(True).alias("whole"))))
+    cut = F.transform(F.array_distinct(F.array_compact(F.flatten(deleted))), lambda k: F.struct(k.alias("key"), F.lit(False).alias("whole")))
+    return F.concat(F.array_compact(whole), cut)
+
+
+def _meeting(hashed: DataFrame) -> DataFrame:
+    """Distinct lines by the halves they share with a line of about their length.
+
+    Returns ``h, half, size, first`` and whether a ``longer``, ``shorter`` or
+    ``equal`` line is there to be met by that half.
+    """
+    halves = hashed.select("h", "n", F.explode("halves").alias("part")).select("h", "n", "part.*")
+    shared = halves.groupBy("half").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high")
+    shared = written(shared.select("half"), "shared-halves")
+    rows = written(halves.join(shared, "half", "left_semi").distinct(), "line-halves")
+    # A half of one size belongs to lines of three lengths at most, so these sets are small.
+    lengths = (
+        rows.groupBy("half", "n")
+        .agg((F.min("h") != F.max("h")).alias("several"))
+        .groupBy("half")
+        .agg(F.collect_set("n").alias("lengths"), F.collect_set(F.when(F.col("several"), F.col("n"))).alias("repeated"))
+    )
+    own, of_shorter = F.col("size") == F.floor(F.col("n") / 2), F.col("size") == F.floor((F.col("n") - 1) / 2)
+    return (
+        rows.join(lengths, "half")
+        .select(
+            "h",
+            "half",
+            "size",
+            "first",
+            (own & F.array_contains("lengths", F.col("n") + 1)).alias("longer"),
+            (of_shorter & F.array_contains("lengths", F.col("n") - 1)).alias("shorter"),
+            (own & F.array_contains("repeated", F.col("n"))).alias("equal"),
+        )
+        .where("longer or shorter or equal")
     )
 
 
-def _near_repeats(lines: DataFrame) -> DataFrame:
+def _near_repeats(lines: DataFrame, hashed: DataFrame) -> DataFrame:
     """``content`` of the distinct lines that have an earlier one within one edit."""
-    halves = lines.select(F.xxhash64("line").alias("h"), F.explode(_halves(F.col("line"))).alias("part"))
-    shared = halves.groupBy("part.half").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high")
-    meeting = written(halves.select("h", "part.*").join(shared.select("half"), "half", "left_semi").distinct(), "line-halves")
+    meeting = written(_meeting(hashed), "meeting-halves")
 
     wanted = meeting.select("h").distinct()
     texts = (
         lines.select(F.xxhash64("line").alias("h"), "line", F.struct("doc_id", "line_no").alias("place"))
-        .join(wanted.hint("merge"), "h", "left_semi")
+        .join(wanted, "h", "left_semi")
         .groupBy("h")
         .agg(F.first("line").alias("line"), F.min("place").alias("place"))
         .orderBy("place")
@@ -128,8 +180,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     take no part, and rows that repeat with the same id count as one document.
     """
     lines = _lines(documents)
-    near = written(_near_repeats(lines), "near-repeats").withColumn("near", F.lit(True))
-    keyed = lines.select("doc_id", "text_hash", "line_no", F.unhex(F.md5("line")).alias("content"))
+    hashed = written(_hashed(lines), "hashed-lines")
+    near = written(_near_repeats(lines, hashed), "near-repeats").withColumn("near", F.lit(True))
+    keyed = hashed.select("doc_id", "text_hash", "line_no", "content")
     firsts = (
         keyed.groupBy("content")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count(F.lit(1)).alias("n"))
