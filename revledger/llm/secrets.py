@@ -6,24 +6,31 @@ It labels the pieces of a word as outside, begin or inside of a secret, from
 their shape, their neighbours and a few features of the whole text, and takes
 the best labelling as a whole (Viterbi).
 
-White space is always outside, a secret begins with a piece of eight or more
-characters with both a letter and a digit, and goes on without a gap. So words
-without such a piece need no decoding, and the others can be decoded one by
-one with the same result as the whole text at once.
+White space is always outside and a secret has eight or more characters without
+a gap, so words can be decoded one by one with the same result as the whole text
+at once. Any piece may begin a secret. Decoded are the words that hold a digit,
+an assignment or a capital after a small letter, and whatever follows an
+assignment or a name such as ``pwd`` or ``passphrase``. Other words look like
+prose and nothing near them says otherwise.
 
 The tagger learns from the patterns' own finds in the corpus. Words that look
 just like these but that no pattern names may be secrets too, so a first tagger,
 which sees shapes alone, tags the words without a find. The final one learns from
 both, seeing half of its examples without their context, so that shape can tell
-a secret where the context says nothing.
+a secret where the context says nothing. Drawn values of letters, digits or marks
+are added, as secrets after an assigned name and as none elsewhere, so that the
+context can tell a secret where the shape says nothing.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +47,23 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-DIGIT_WORD = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
-PIECE = re.compile(r"[A-Za-z0-9+/_.=-]+|[^A-Za-z0-9+/_.=-]")
+ASSIGNED_VALUE = re.compile(
+    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{8,})""", re.IGNORECASE | re.ASCII
+)
+"""Whole values, marks included, behind the names of ``ASSIGN``; the tagger learns from them."""
+
+NAMES = ("pass", "pwd", "secret", "token", "key", "cred", "auth")
+NAME = re.compile("|".join(NAMES), re.IGNORECASE)
+NAME_ASSIGNED = re.compile(rf"""(?:{"|".join(NAMES)})[^\s:=]*\s*[:=]""", re.IGNORECASE)
+ASSIGNMENT = re.compile(r"""[:=]["'(\[{]*\s++(?=\S{8})""")
+ODD_WORD = re.compile(r"(?<!\S)(?=\S{8})(?:[^\s0-9:=a-z]++|[a-z]++(?![A-Z]))*+\S+")
+WORD = re.compile(r"\S+")
+NEXT_WORD = re.compile(r"\S*+\s++(?=\S)")
+PIECE = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*+=(?=[^=\s])|[A-Za-z0-9+/_.=-]+|[^\x00-\x7F]+|[!#$%&*@^~?|]+|[^A-Za-z0-9+/_.=-]")
 BEGINS = re.compile(r"(?=[^A-Za-z]*[A-Za-z])(?=[^0-9]*[0-9]).{8}", re.DOTALL)
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = 4096
-PER_PIECE = 12
+PER_PIECE = 13
 LONGEST_EXAMPLE = 16
 NEVER = -1e9
 
@@ -66,11 +84,23 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def suspects(text: str) -> Iterator[tuple[int, str, str]]:
-    """``start, words before, word`` of every word in which a secret may begin."""
-    for match in DIGIT_WORD.finditer(text):
-        word = match[0]
-        if len(word) >= 8 and any(BEGINS.match(p) for p in PIECE.findall(word)):
-            yield match.start(), " ".join(text[max(0, match.start() - 48) : match.start()].split()[-2:]).lower(), word
+    """``start, words before, word`` of every word to decode."""
+    starts = {m.start() for m in ODD_WORD.finditer(text)}
+    starts.update(m.end() for m in ASSIGNMENT.finditer(text))
+    lower = text.lower()
+    if any(name in lower for name in NAMES):
+        for name in NAME.finditer(text):
+            at = name.end()
+            for _ in range(2):
+                following = NEXT_WORD.match(text, at)
+                if not following:
+                    break
+                at = following.end()
+                starts.add(at)
+    for at in sorted(starts):
+        word = WORD.match(text, at)[0]
+        if len(word) >= 8:
+            yield at, " ".join(text[max(0, at - 48) : at].split()[-2:]).lower(), word
 
 
 def text_features(text: str) -> str:
@@ -82,13 +112,29 @@ def _shape(piece: str) -> str:
     return re.sub(r"(.)\1+", r"\1", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", piece))))
 
 
+@lru_cache(maxsize=100_000)
+def _place(name: str) -> int:
+    return zlib.crc32(name.encode("utf-8", "replace")) % FEATURES
+
+
+def _naming(before: str) -> str:
+    """What the words before a word say of it: whether it is assigned, and to a secret's name."""
+    open_ = before.rstrip("\"'([{")
+    if not open_.endswith((":", "=")):
+        return "named" if NAME.search(before) else ""
+    return "assigned name" if NAME_ASSIGNED.search(before) else "assigned"
+
+
 def piece_features(before: str, pieces: list[str], around: str, hidden: bool = False) -> np.ndarray:
     """Hashed features of each piece: ``PER_PIECE`` places in the weight table."""
     words = before.split()
+    naming = "" if hidden else _naming(before)
+    own_name = None if hidden else NAME_ASSIGNED.search("".join(pieces))
+    at = 0
     rows = []
     for i, piece in enumerate(pieces):
-        shape = _shape(piece)
-        digits = sum(c.isdigit() for c in piece)
+        shape = _shape(piece[:256])
+        digits = sum(c.isdigit() for c in piece[:256])
         near = ("", "", "", "", "") if hidden else (
             str(min(i, 3)),
             pieces[i - 1][-12:].lower() if i else "",
@@ -96,24 +142,31 @@ def piece_features(before: str, pieces: list[str], around: str, hidden: bool = F
             words[-1] if words else "",
             words[-2] if len(words) > 1 else "",
         )
+        at += len(piece)
         names = (
             f"length {len(piece).bit_length()}",
             f"kinds {''.join(sorted(set(shape)))[:6]}",
             f"turns {min(len(shape) // 4, 4)}",
-            f"digits {4 * digits // len(piece)}",
+            f"digits {4 * digits // len(piece[:256])}",
             f"hex {not piece.strip('0123456789abcdef')} {len(piece) >= 8}",
             *(f"near {k} {n}" for k, n in enumerate(near)),
             f"around {'' if hidden else around}",
+            f"naming {'assigned name' if own_name and at > own_name.end() else naming}",
             "piece",
         )
-        rows.append([zlib.crc32(n.encode("utf-8", "replace")) % FEATURES for n in names])
+        rows.append([_place(n) for n in names])
     return np.array(rows)
 
 
-def allowed(pieces: list[str]) -> np.ndarray:
-    """0 where a piece may carry a tag, else ``NEVER``; inside never comes first."""
+def allowed(pieces: list[str], hidden: bool = False) -> np.ndarray:
+    """0 where a piece may carry a tag, else ``NEVER``; inside never comes first.
+
+    Shape alone (``hidden``) can only tell a secret that begins with eight
+    characters or more, letters and digits among them.
+    """
     out = np.zeros((len(pieces), 3))
-    out[[not BEGINS.match(p) for p in pieces], BEGIN] = NEVER
+    if hidden:
+        out[[not BEGINS.match(p) for p in pieces], BEGIN] = NEVER
     out[0, INSIDE] = NEVER
     return out
 
@@ -131,7 +184,7 @@ class Tagger:
 
     def tags(self, before: str, pieces: list[str], around: str, hidden: bool = False) -> list[int]:
         """The best sequence of tags; ``hidden`` leaves out all but the shapes."""
-        score = self.weights[piece_features(before, pieces, around, hidden)].sum(1) + allowed(pieces)
+        score = self.weights[piece_features(before, pieces, around, hidden)].sum(1) + allowed(pieces, hidden)
         best, back = score[0] + self.steps[OUTSIDE], []
         for row in score[1:]:
             ways = best[:, None] + self.steps
@@ -150,7 +203,8 @@ class Tagger:
             begin = None
             for piece, tag in zip([*pieces, ""], [*self.tags(before, pieces, around), OUTSIDE], strict=True):
                 if begin is not None and tag != INSIDE:
-                    yield begin, at
+                    if at - begin >= 8:
+                        yield begin, at
                     begin = None
                 if tag == BEGIN:
                     begin = at
@@ -199,6 +253,12 @@ def _train(x: np.ndarray, mask: np.ndarray, length: np.ndarray, y: np.ndarray, r
     return Tagger(theta[0], theta[1] + STEPS)
 
 
+def _taught_spans(text: str) -> list[tuple[int, int]]:
+    """``start, end`` of the secrets to learn from: assigned values as a whole, then the patterns' other finds."""
+    whole = [m.span(1) for m in ASSIGNED_VALUE.finditer(text)]
+    return whole + [(a, b) for _, _, b, a in pattern_spans(text) if not any(s < b and a < e for s, e in whole)]
+
+
 def fit_tagger(documents: DataFrame, max_examples: int = 3000) -> Tagger | None:
     """Learn from the patterns' finds in all documents; ``None`` if they find nothing.
 
@@ -213,10 +273,10 @@ def fit_tagger(documents: DataFrame, max_examples: int = 3000) -> Tagger | None:
                 found, around = None, ""
                 for start, before, word in suspects(text or ""):
                     if found is None:
-                        found, around = pattern_spans(text), text_features(text)
+                        found, around = _taught_spans(text), text_features(text)
                     tags, at, last = "", start, None
                     for piece in PIECE.findall(word):
-                        own = next((s for s in found if s[3] < at + len(piece) and at < s[2]), None)
+                        own = next((s for s in found if s[0] < at + len(piece) and at < s[1]), None)
                         tags += str(OUTSIDE if own is None else INSIDE if own == last else BEGIN)
                         at, last = at + len(piece), own
                     rows.append((before, word, around, tags, "1" in tags))
@@ -235,9 +295,42 @@ def fit_tagger(documents: DataFrame, max_examples: int = 3000) -> Tagger | None:
     if not any(r.secret for r in rows):
         return None
     shapes = _fit(rows, lambda _: True)
-    if shapes is None:
-        return None
-    return _fit([r if r.secret else _retagged(r, shapes) for r in rows], lambda r: r.order % 2 == 0)
+    # What stands after an assigned name without a find may well be a secret, so it teaches nothing.
+    taught = [r for r in rows if r.secret or not (_naming(r.before) == "assigned name" or NAME_ASSIGNED.search(r.word))]
+    taught = [r if r.secret or shapes is None else _retagged(r, shapes) for r in taught]
+    return _fit(taught + _drawn(rows), lambda r: r.order % 2 == 0 and _told_by_shape(r))
+
+
+def _told_by_shape(row: Row) -> bool:
+    return "1" not in row.tags or bool(BEGINS.match(PIECE.findall(row.word)[row.tags.index("1")]))
+
+
+def _drawn(rows: list[Row], values: int = 400) -> list[Row]:
+    """Drawn values that are secrets after an assigned name, and none after other words."""
+    draw = random.Random(1)
+    alphabets = (string.ascii_lowercase, string.ascii_letters, string.digits, string.ascii_letters + string.digits + "!#$%&*@^~?")
+    out = []
+    for i in range(values):
+        value = "".join(draw.choices(alphabets[i % 4], k=draw.randrange(8, 21)))
+        quote = draw.choice(["", "", '"'])
+        inner = PIECE.findall(value)
+        if len(inner) + 3 > LONGEST_EXAMPLE:
+            continue
+        word, edge = quote + value + quote, "0" * len(quote)
+        other = "".join(draw.choices(string.ascii_lowercase, k=5))
+        name, mark, around = draw.choice(NAMES), draw.choice([":", " =", " :", "="]), draw.choice(rows).around
+        secret = edge + "1" + "2" * (len(inner) - 1) + edge
+        none = "0" * len(secret)
+        for before, own, tags in (
+            (f"{name}{mark}", "", secret),
+            (other, f"{name}=", "0" + secret),
+            (f"{other}{mark}", "", none),
+            (other, f"{other}=", "0" + none),
+            (f"{other} {name}", "", none),
+            (other, "", none),
+        ):
+            out.append(Row(before=before, word=own + word, around=around, tags=tags, secret="1" in tags, order=1))
+    return out
 
 
 def _retagged(row: Row, shapes: Tagger) -> Row:
@@ -251,7 +344,7 @@ def _retagged(row: Row, shapes: Tagger) -> Row:
 
 def _bare(pieces: list[str]) -> tuple[list[str], int]:
     """A word's pieces without the marks around it, and how many came before."""
-    solid = [i for i, p in enumerate(pieces) if p[0].isalnum()]
+    solid = [i for i, p in enumerate(pieces) if p[0].isalnum()] or [0, len(pieces) - 1]
     return pieces[solid[0] : solid[-1] + 1], solid[0]
 
 
@@ -263,7 +356,7 @@ def _fit(rows: list[Row], hidden: Callable[[Row], bool]) -> Tagger | None:
         if hidden(r):
             pieces, start = _bare(pieces)
             tags = tags[start : start + len(pieces)]
-        may = allowed(pieces)
+        may = allowed(pieces, hidden(r))
         if all(may[i, t] == 0 for i, t in enumerate(tags)):
             kept.append((piece_features(r.before, pieces, r.around, hidden(r)), may, tags))
     if not kept:

@@ -101,3 +101,32 @@ def test_secrets_by_pattern_and_by_tagger(spark):
     plain = documents.where("doc_id = 2000")
     assert fit_tagger(plain) is None
     assert find_secrets(plain, None).first().spans == []
+
+
+def test_secrets_of_any_characters_under_names_without_a_pattern(spark):
+    """All passwords and keys here are made up for the test."""
+    draw = random.Random(4)
+    prose = ["the", "of", "call", "international", "note:", "understanding", "20240506", "+1-555-0100", "iPhone15Pro", "remember", "time=12:30:45"]
+
+    def text(i: int) -> str:
+        words = draw.choices(prose, k=20)
+        if i % 4 == 0:
+            words.insert(7, f'token = "{"".join(draw.choices("0123456789abcdef", k=40))}"')
+        return " ".join(words)
+
+    rows = [(i, text(i)) for i in range(400)]
+    planted = [
+        ("passphrase: ", "correcthorsebattery"),
+        ("db_pwd: ", "QwErTyUiOpAs"),
+        ("db_pwd=", "QwErTyUiOpAs"),
+        ("user_pwd = ", "8302956417"),
+        ("pwd: ", "xK9!vR2#mQ7$"),
+        ("password: ", "xK9!vR2#mQ7$"),
+    ]
+    hidden = [(1000 + i, f"the call of {name}{value} remember the call") for i, (name, value) in enumerate(planted)]
+    documents = spark.createDataFrame(rows + hidden, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_secrets(documents, fit_tagger(documents)).collect()}
+    for (i, _), (name, value) in zip(hidden, planted, strict=True):
+        start = len("the call of " + name)
+        assert found[i] == [("tagged", start, start + len(value))], (name, value)
+    assert not [i for i, _ in rows if any(kind == "tagged" for kind, *_ in found[i])]
