@@ -1,10 +1,12 @@
 """Text quality by nearest-neighbour voting in a latent-semantic space.
 
-A text is a bag of three-character patterns over character classes (lower
-case, upper case, digit, single punctuation marks) plus one term for how well
-it compresses, which tells repetitive text. Weighted by inverse document
-frequency and reduced by a truncated singular value decomposition, labelled
-texts become short unit vectors. These are sent to every task; each document
+A text is a bag of terms of three groups. Its form is given by three-character
+patterns over character classes (lower case, upper case, digit, single
+punctuation marks) and one term for how well it compresses, which tells
+repetitive text. Its vocabulary is given by its words, and by its pairs and
+triples of characters, which also serve scripts that do not part words. Weighted
+by inverse document frequency, with a fixed weight for each group, and reduced by
+a truncated singular value decomposition, labelled texts become short unit vectors. These are sent to every task; each document
 is compared with all of them, block by block, and its nearest neighbours vote
 with their cosine similarity as weight.
 
@@ -28,7 +30,12 @@ from revledger.llm.tables import send_short_batches
 
 PATTERN_TERMS = 2048
 RATIO_TERMS = 32
-TERMS = PATTERN_TERMS + RATIO_TERMS
+WORD_TERMS = 2048
+GRAM_TERMS = 2048
+FORM_TERMS = PATTERN_TERMS + RATIO_TERMS
+TERMS = FORM_TERMS + WORD_TERMS + GRAM_TERMS
+GROUPS = ((0, FORM_TERMS, 1.0), (FORM_TERMS, FORM_TERMS + WORD_TERMS, 0.7), (FORM_TERMS + WORD_TERMS, TERMS, 0.7))
+"""Where each group of terms begins and ends, and its weight."""
 BLOCK_ROWS = 128
 PUNCTUATION = b" \n.,!?*$%&#|-_/:;\"'()<>=+@"
 
@@ -48,6 +55,32 @@ CLASSES = _character_classes()
 CLASS_COUNT = int(CLASSES.max()) + 1
 
 
+WORD_CHARACTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+POWERS = np.cumprod(np.full(64, 0x9E3779B1, np.uint32), dtype=np.uint32)
+
+
+def _places(hashes: np.ndarray, terms: int) -> np.ndarray:
+    """Counts of 32-bit hashes by place, after mixing their bits."""
+    hashes = (hashes ^ (hashes >> 15)) * np.uint32(0x85EBCA6B)
+    return np.bincount((hashes ^ (hashes >> 13)) % terms, minlength=terms)
+
+
+def _vocabulary_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the hashed words, and of the hashed pairs and triples of characters, in lower case."""
+    c = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+    inside = WORD_CHARACTER[np.minimum(c, 255)]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    letters = c[inside]
+    first = np.cumsum(lengths) - lengths
+    place = np.arange(len(letters)) - np.repeat(first, lengths)
+    hashes = np.add.reduceat((letters + np.uint32(1)) * POWERS[place % len(POWERS)], first) if len(first) else letters
+    pairs = c[:-1] * POWERS[0] + c[1:] * POWERS[1]
+    triples = pairs[:-1] + c[2:] * POWERS[2]
+    return _places(hashes, WORD_TERMS), _places(np.concatenate([pairs, triples]), GRAM_TERMS)
+
+
 def term_counts(text: str | None) -> np.ndarray:
     """Counts of a text's terms; all zero for an empty or missing text."""
     counts = np.zeros(TERMS, np.float32)
@@ -61,9 +94,28 @@ def term_counts(text: str | None) -> np.ndarray:
     ratio = len(zlib.compress(data, 1)) / (len(data) + 16)
     # As heavy as the text's patterns together, so that it counts in texts of any length.
     counts[PATTERN_TERMS + min(int(ratio * RATIO_TERMS), RATIO_TERMS - 1)] = len(data)
+    counts[FORM_TERMS : FORM_TERMS + WORD_TERMS], counts[FORM_TERMS + WORD_TERMS :] = _vocabulary_counts(text)
     return counts
 
 
+def _balance(terms: np.ndarray) -> None:
+    """Scale each group of terms, in place, to its weight in every row."""
+    for start, end, weight in GROUPS:
+        group = terms[:, start:end]
+        group *= (weight / np.maximum(np.sqrt(np.einsum("ij,ij->i", group, group)), 1e-9))[:, None]
+
+
+def _main_directions(terms: np.ndarray, dimensions: int, rounds: int = 6) -> np.ndarray:
+    """The leading right singular vectors, by subspace iteration; zero where the rank is lower."""
+    basis = np.random.default_rng(1).standard_normal((terms.shape[1], dimensions + 16), np.float32)
+    for _ in range(rounds):
+        basis, _ = np.linalg.qr(terms.T @ (terms @ basis))
+    reduced = terms @ basis
+    strength, turn = np.linalg.eigh(reduced.T @ reduced)
+    turn[:, strength < 1e-5 * strength[-1]] = 0
+    return np.ascontiguousarray(basis @ turn[:, -dimensions:])
+
+
 @dataclass
 class QualityModel:
     """Labelled vectors and the projection that leads to their space."""
@@ -77,7 +129,7 @@ class QualityModel:
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
         terms = np.log1p(counts) * self.weights
-        terms /= np.maximum(np.linalg.norm(terms, axis=1, keepdims=True), 1e-9)
+        _balance(terms)
         out = terms @ self.projection
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
@@ -103,7 +155,7 @@ def fit_quality(
     documents: DataFrame,
     labels: DataFrame,
     max_labelled: int = 6000,
-    dimensions: int = 48,
+    dimensions: int = 96,
     neighbours: int = 7,
 ) -> QualityModel:
     """Fit on at most ``max_labelled`` labelled documents, chosen by a hash of their id.
@@ -123,7 +175,7 @@ def fit_quality(
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [term_counts(t).tobytes() for t in batch.column("text").to_pylist()]
+            counts = [np.log1p(term_counts(t)).astype(np.float16).tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("quality"), pa.array(counts, pa.binary())],
                 ["doc_id", "quality", "counts"],
@@ -145,14 +197,12 @@ def fit_quality(
     # Worked on in place: this matrix is the largest thing the driver holds.
     terms = np.empty((len(y), TERMS), np.float32)
     for i, counts in enumerate(rows.column("counts")):
-        terms[i] = np.frombuffer(counts.as_buffer(), np.float32)
+        terms[i] = np.frombuffer(counts.as_buffer(), np.float16)
     del rows
     weights = (np.log((1 + len(y)) / (1 + np.count_nonzero(terms, axis=0))) + 0.1).astype(np.float32)
-    np.log1p(terms, out=terms)
     terms *= weights
-    terms /= np.maximum(np.sqrt(np.einsum("ij,ij->i", terms, terms)), 1e-9)[:, None]
-    _, directions = np.linalg.eigh(terms.T @ terms)
-    projection = np.ascontiguousarray(directions[:, -dimensions:])
+    _balance(terms)
+    projection = _main_directions(terms, dimensions)
     vectors = terms @ projection
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     return QualityModel(weights, projection, vectors, y, neighbours, float(y.mean()))

@@ -66,6 +66,19 @@ def test_quality_of_texts_not_learned_from(spark):
     assert kept.count() == sum(s >= 0.3 for s in scores.values())
 
 
+@pytest.mark.parametrize("script", ["latin", "chinese", "cyrillic"])
+def test_quality_by_vocabulary_alone(spark, script):
+    """Good and bad texts, made up for the test, differ only in which words they use."""
+    draw = random.Random(5)
+    letters, joint = {"latin": ("aeiourstln", " "), "cyrillic": ("аеиорстлнк", " "), "chinese": ("".join(map(chr, range(0x4E00, 0x4F00))), "")}[script]
+    words = ["".join(draw.choices(letters, k=2 if script == "chinese" else 6)) for _ in range(240)]
+    rows = [(i, joint.join(draw.choices(words[:160] if i % 2 else words[80:], k=80)), i % 2) for i in range(900)]
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows if i < 600], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality_scores(documents, fit_quality(documents, labels)).collect()}
+    assert sum((scores[i] >= 0.5) == bool(q) for i, _, q in rows if i >= 600) > 0.95 * 300
+
+
 def test_quality_without_labels_or_rows(spark):
     documents = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = fit_quality(documents, spark.createDataFrame([], "doc_id long, quality int"))
