@@ -16,7 +16,7 @@ from revledger.llm.jobs import tokenizer_file
 from revledger.llm.mixing import training_order
 from revledger.llm.near_copies import drop_near_copies
 from revledger.llm.packing import pack
-from revledger.llm.tables import table, written
+from revledger.llm.tables import in_written_order, table, written
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 4096 tokens, one row for each piece of a document."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    """Sequences of 4096 tokens, one row for each piece of a document, numbered in training order."""
+    return pack(in_written_order(docs), tokenizer_file("word_bpe_49k.json"), end_id=2)
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revledger.sources.storage import shared_dir
 
@@ -43,3 +44,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_written_order(df: DataFrame) -> DataFrame:
+    """The rows of a table read from Parquet files, in the order in which Spark wrote them.
+
+    Spark deals files to tasks by size, so reading alone loses the order. Files
+    are named by the number of the partition they hold.
+    """
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    placed = df.select("*", part.alias("_part"), file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return placed.orderBy("_part", "_file", "_row").drop("_part", "_file", "_row")

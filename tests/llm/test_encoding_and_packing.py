@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revledger.llm.encoding import as_bytes, encoder
 from revledger.llm.packing import pack, piece_lengths
 
@@ -75,3 +76,14 @@ def test_packed_pieces_rebuild_the_documents(spark):
 def test_packing_an_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert pack(spark.createDataFrame([], "doc_id long, text string"), path, end_id=2).count() == 0
+
+
+def test_sequences_follow_a_mix_of_unequal_files(spark, tmp_path):
+    path = str(tmp_path / "mix")
+    rows = [(i, "word " * (5000 if i < 40 else 20000)) for i in range(80)]
+    slices = spark.sparkContext.parallelize([rows[:5], rows[5:40], rows[40:]], 3).flatMap(lambda part: part)
+    spark.createDataFrame(slices, "doc_id long, text string").write.parquet(path)
+    pieces = corpus_pipeline.packed(spark, spark.read.parquet(path), "").where("length = 4096").collect()
+    in_order = [r.doc_id for r in sorted(pieces, key=lambda r: r.sequence_id)]
+    assert len(set(in_order)) == 80
+    assert in_order == sorted(in_order)
