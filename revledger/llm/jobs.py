@@ -127,7 +127,7 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines_of_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of every document that an earlier line repeats, give or take one character."""
+    """The lines of every document that an earlier line repeats, long ones give or take one character."""
     documents = table(spark, root, "documents")
     found = repeated_lines.repeated_lines(documents)
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"))

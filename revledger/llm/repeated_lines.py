@@ -1,6 +1,8 @@
-"""Repeated lines: drop every line that an earlier line equals or differs from by one edit.
+"""Repeated lines: drop every line that an earlier line equals or, if long, differs from by one edit.
 
-An edit inserts, deletes or replaces one character. Two lines within one edit
+An edit inserts, deletes or replaces one character. In a short line that may be
+all that matters (a year, a price, a list item), so lines of fewer than
+``EDITED_FROM`` characters only repeat their equals. Two lines within one edit
 have a half in common, character for character, and what is left of them is
 equal once a character is deleted from one or both (the deletion
 neighbourhood). So
@@ -29,6 +31,9 @@ from pyspark.sql import functions as F
 
 from revledger.llm.tables import written
 
+EDITED_FROM = 20
+"""Length from which both lines of a pair may differ by an edit."""
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, line_no, line`` of every line that is not blank."""
@@ -99,7 +104,7 @@ def _meeting(hashed: DataFrame) -> DataFrame:
     Returns ``h, half, size, first`` and whether a ``longer``, ``shorter`` or
     ``equal`` line is there to be met by that half.
     """
-    halves = hashed.select("h", "n", F.explode("halves").alias("part")).select("h", "n", "part.*")
+    halves = hashed.where(F.col("n") >= EDITED_FROM).select("h", "n", F.explode("halves").alias("part")).select("h", "n", "part.*")
     shared = halves.groupBy("half").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high")
     shared = written(shared.select("half"), "shared-halves")
     rows = written(halves.join(shared, "half", "left_semi").distinct(), "line-halves")

@@ -46,7 +46,7 @@ def within_one_edit(a: str, b: str) -> bool:
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeated_lines_equal_brute_force(spark, seed):
     draw = random.Random(seed)
-    pool = ["".join(draw.choices("abé ", k=draw.choice([1, 2, 3, 5, 9, 30, 81]))) for _ in range(70)]
+    pool = ["".join(draw.choices("abé ", k=draw.choice([1, 2, 3, 5, 9, 19, 20, 21, 30, 81]))) for _ in range(70)]
 
     def edited(line: str) -> str:
         i = draw.randrange(len(line) + 1)
@@ -60,7 +60,7 @@ def test_repeated_lines_equal_brute_force(spark, seed):
         lines, dropped = (text or "").split("\n"), []
         for at, line in enumerate(lines):
             if line.strip(" "):
-                if any(within_one_edit(line, e) for e in earlier):
+                if any(line == e or (min(len(line), len(e)) >= 20 and within_one_edit(line, e)) for e in earlier):
                     dropped.append(at)
                 earlier.append(line)
         if dropped:
@@ -73,6 +73,12 @@ def test_repeated_lines_equal_brute_force(spark, seed):
     assert repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_their_equals(spark):
+    lines = ["1984", "1985", "a", "b", "是", "不", "$12.99", "$13.99", "1984", "The office is closed on day 1.", "The office is closed on day 2."]
+    documents = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert repeated_lines(documents).first().dropped == [8, 10]
+
+
 def test_secrets_by_pattern_and_by_tagger(spark):
     draw = random.Random(3)
 
