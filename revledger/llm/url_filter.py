@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revledger.llm.suffixes import SUFFIXES
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -38,8 +40,8 @@ RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
-TWO_PART_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "co.za", "com.cn")
-"""Suffixes of two labels under which domains are registered; extend as a crawl needs."""
+MOST_LABELS = 8
+"""Labels at the end of a host that a suffix rule may cover; published ones have five at most."""
 LEVELS = ("everywhere", "suffix", "domain", "host")
 
 
@@ -65,29 +67,50 @@ def outcomes_by_document(pages: DataFrame, labels: DataFrame) -> DataFrame:
     return pages.select("url", document.alias("document")).join(known, "document", "left").select("url", "good")
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
+def with_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Adds the registered ``domain`` and the ``suffix`` of every ``host``; hosts are distinct.
+
+    ``suffixes`` has one ``rule`` a row, in the form of the public suffix list
+    (see ``suffixes.py``, whose rules are the default). An exception wins, then
+    the longest rule.
+    """
+    if suffixes is None:
+        suffixes = hosts.sparkSession.createDataFrame([(rule,) for rule in SUFFIXES], "rule string")
+    parts = F.split("host", r"\.")
+
+    def last(labels: Column) -> Column:
+        return F.array_join(F.slice(parts, F.greatest(F.size(parts) - labels + 1, F.lit(1)), labels), ".")
+
+    def rules(labels: Column) -> Column:
+        return F.array(
+            F.struct(last(labels).alias("rule"), F.lit(False).alias("exception"), labels.alias("labels")),
+            F.struct(F.concat(F.lit("*."), last(labels - 1)).alias("rule"), F.lit(False).alias("exception"), labels.alias("labels")),
+            F.struct(F.concat(F.lit("!"), last(labels)).alias("rule"), F.lit(True).alias("exception"), (labels - 1).alias("labels")),
+        )
+
+    endings = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MOST_LABELS))), rules)
+    found = (
+        hosts.select("host", F.explode(F.flatten(endings)).alias("ending"))
+        .select("host", "ending.*")
+        .join(suffixes.select("rule").distinct(), "rule")
+        .groupBy("host")
+        .agg(F.max(F.struct("exception", "labels"))["labels"].alias("labels"))
+    )
+    labels = F.coalesce("labels", F.lit(1))
+    return hosts.join(found, "host", "left").withColumns({"domain": last(labels + 1), "suffix": last(labels)}).drop("labels")
+
+
+def host_reputation(outcomes: DataFrame, z: float = 1.64, suffixes: DataFrame | None = None) -> DataFrame:
     """``host, labelled, good_share, lower_bound`` of every host in ``outcomes``.
 
     ``z`` standard deviations below the posterior mean is the bound. Without
     any labelled page every share is 0.5. Only three numbers, the strengths of
-    the priors, pass through the driver.
+    the priors, pass through the driver. ``suffixes`` is that of ``with_domains``.
     """
-    parts = F.split("host", r"\.")
-    last_two = F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".")
-    two_part = last_two.isin(*TWO_PART_SUFFIXES)
-    last_three = F.array_join(F.slice(parts, F.greatest(F.size(parts) - 2, F.lit(1)), 3), ".")
-    hosts = (
-        outcomes.groupBy(url_host(F.col("url")).alias("host"))
-        .agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good"))
-        .select(
-            "host",
-            F.when(two_part, last_three).otherwise(last_two).alias("domain"),
-            F.when(two_part, last_two).otherwise(F.element_at(parts, -1)).alias("suffix"),
-            F.lit("").alias("everywhere"),
-            "n",
-            "good",
-        )
+    hosts = outcomes.groupBy(url_host(F.col("url")).alias("host")).agg(
+        F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0.0)).alias("good")
     )
+    hosts = with_domains(hosts, suffixes).withColumn("everywhere", F.lit(""))
     parent = hosts.groupBy("everywhere").agg(
         F.when(F.sum("n") > 0, (F.sum("good") + 0.5) / (F.sum("n") + 1)).otherwise(0.5).alias("prior")
     )
@@ -129,12 +152,16 @@ def _prior_strength(groups: DataFrame) -> float:
 
 
 def judged_pages(
-    pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5
+    pages: DataFrame,
+    outcomes: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    threshold: float = 0.5,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, lower_bound`` of every page.
 
     Of the rules that fit, the longest wins. ``rules`` is a short list; it
-    becomes part of the expression.
+    becomes part of the expression. ``suffixes`` is that of ``with_domains``.
     """
     host, path = F.col("host"), F.col("path")
     by_length = sorted(rules, key=lambda r: -len(r.host + r.path))
@@ -143,6 +170,6 @@ def judged_pages(
     by_host = F.when(F.col("lower_bound") >= threshold, "allow").otherwise("block")
     return (
         pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-        .join(host_reputation(outcomes), "host", "left")
+        .join(host_reputation(outcomes, suffixes=suffixes), "host", "left")
         .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, by_host).alias("verdict"), "lower_bound")
     )

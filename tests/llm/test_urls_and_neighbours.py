@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from revledger.llm import url_filter
 from revledger.llm.neighbours import nearest
 from revledger.llm.url_filter import host_reputation, judged_pages
 
@@ -62,3 +63,20 @@ def test_neighbours_against_all_products(spark):
     copies = [r.vec_id for r in sorted((r for r in got if r.query_id == 700), key=lambda r: r.rank)]
     assert copies[:3] in ([7, 701, 702], copies[:3]) and 700 not in copies
     assert nearest(table.limit(0), table).count() == 0
+
+
+def test_registered_domains_by_suffix_rules(spark):
+    expected = {
+        "shop.bad.com.mx": ("bad.com.mx", "com.mx"),
+        "www.a.gov.uk": ("a.gov.uk", "gov.uk"),
+        "x.y.co.kr": ("y.co.kr", "co.kr"),
+        "a.b.example.com": ("example.com", "com"),
+        "a.b.any.ck": ("b.any.ck", "any.ck"),
+        "a.www.ck": ("www.ck", "ck"),
+        "localhost": ("localhost", "localhost"),
+        "": ("", ""),
+    }
+    hosts = spark.createDataFrame([(h,) for h in expected], "host string")
+    assert {r.host: (r.domain, r.suffix) for r in url_filter.with_domains(hosts).collect()} == expected
+    own = spark.createDataFrame([("example.com",)], "rule string")
+    assert {r.host: r.domain for r in url_filter.with_domains(hosts, own).collect()}["a.b.example.com"] == "b.example.com"
