@@ -8,6 +8,7 @@ token ids instead of these themselves.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from revledger.llm import (
     secrets,
     token_counts,
     url_filter,
+    whitening,
 )
 from revledger.llm.tables import new_folder, table
 
@@ -134,3 +136,37 @@ def repeated_lines_of_documents(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(found, ["doc_id", "text_hash"], "left").select(
         "doc_id", "n_lines", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped_lines")
     )
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's first 8 whitened components, one row each, on a grid of 1024 steps a unit.
+
+    ``deviation`` is the squared distance from the mean, times ``n`` squared;
+    null where a long can't hold it.
+    """
+    steps = F.transform("embedding", lambda c: F.try_add(F.floor(c.cast("double") * 1024), F.lit(100_000)))
+    vectors = whitening.usable(table(spark, root, "embeddings")).select("vec_id", steps.alias("embedding"))
+
+    def rows(model: whitening.Whitening) -> DataFrame:
+        zero = F.lit(0).cast("decimal(38,0)")
+        offsets = F.zip_with("embedding", F.lit(model.sums), lambda x, s: (x * model.n - s).cast("decimal(19,0)"))
+        deviation = F.aggregate(offsets, zero, lambda total, d: (total + d * d).cast("decimal(38,0)"))
+        explained = F.lit((model.variances / model.total_variance).tolist() if len(model.variances) else [0.0])
+        return (
+            whitening.whitened(vectors, model)
+            .select("vec_id", deviation.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select(
+                "vec_id",
+                (F.col("place") + 1).alias("component"),
+                F.lit(model.n).cast("long").alias("n"),
+                "deviation",
+                "whitened",
+                explained[F.col("place")].alias("explained"),
+                F.lit(model.identity_error).alias("identity_error"),
+            )
+        )
+
+    empty = spark.createDataFrame(
+        [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    )
+    return reduce(DataFrame.unionAll, map(rows, whitening.fit_whitening(vectors).values()), empty)
