@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revledger.llm import (
     exact_copies,
+    filter_audit,
     mixing,
     near_copies,
     neighbours,
@@ -170,3 +171,9 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
         [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
     )
     return reduce(DataFrame.unionAll, map(rows, whitening.fit_whitening(vectors).values()), empty)
+
+
+def audited_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language, in every order in which they can run."""
+    counts = filter_audit.fail_counts(table(spark, root, "documents"), table(spark, root, "labels"))
+    return filter_audit.interactions(counts, "ABCDE")
