@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from revledger.llm import (
     exact_copies,
     filter_audit,
+    licenses,
     mixing,
     near_copies,
     neighbours,
@@ -177,3 +178,24 @@ def audited_filters(spark: SparkSession, root: str) -> DataFrame:
     """What five text filters remove from each language, in every order in which they can run."""
     counts = filter_audit.fail_counts(table(spark, root, "documents"), table(spark, root, "labels"))
     return filter_audit.interactions(counts, "ABCDE")
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named or quoted in every document, and where short statements of them stand."""
+    found = licenses.license_spans(table(spark, root, "documents"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    starts = F.transform(phrases, lambda s: s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        "score",
+    )
