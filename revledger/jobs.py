@@ -16,8 +16,26 @@ from pyspark.sql import functions as F
 from revledger.functions.periods import with_periods, date_from_key
 from revledger.operators.attribution import active_contracts as _active
 from revledger.operators.catalog import code_conflicts, code_map
-from revledger.plans import analysis, audits, backfill, behaviour, daily, dimensions, export, graphs, ingest, monthly, sale
-from revledger.streaming import dedup
+from revledger.plans import (
+    active_subscribers,
+    analysis,
+    audits,
+    backfill,
+    behaviour,
+    churn,
+    daily,
+    dimensions,
+    export,
+    graphs,
+    ingest,
+    installations,
+    levels,
+    monthly,
+    promotions,
+    sale,
+    totals,
+)
+from revledger.streaming import activity, dedup
 from revledger.streaming import reports as stream_reports
 from revledger.sources.tables import Warehouse
 
@@ -472,3 +490,48 @@ def allocation_merge_summary(spark: SparkSession, root: str) -> DataFrame:
 def late_sale_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction date, the first load carrying its revenue and what arrived later."""
     return sale.late_sale_revenue(_wh(spark, root))
+
+
+def total_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Closed service revenue and shop sales by month, with totals by province and for the company."""
+    return totals.total_monthly_revenue(monthly_close_backfill(spark, root), sale.sale_revenue_merged(_wh(spark, root)))
+
+
+def revenue_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of steady daily revenue of each province and product, and the shifts between them."""
+    return levels.revenue_level_shifts(analysis.daily_service_revenue_span(_wh(spark, root)))
+
+
+# Promotions, activity and churn ------------------------------------------------------------
+
+
+def promotion_stacking(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a subscriber held several promotion programs at once."""
+    return promotions.promotion_stacking(_wh(spark, root))
+
+
+def promotion_bundles(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion programs that subscribers often hold together."""
+    return promotions.promotion_bundles(_wh(spark, root))
+
+
+def leased_line_usage_by_installation(spark: SparkSession, root: str) -> DataFrame:
+    """Closed leased-line usage by technology and speed of the installation in force when it began."""
+    return installations.leased_line_usage_by_installation(_wh(spark, root))
+
+
+def rolling_active_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct charged subscribers of the last 7 and 30 days, estimated from one sketch a load and service."""
+    target = backfill.job_folder(spark, "active_subscribers", root)
+    return active_subscribers.rolling_active_subscribers(active_subscribers.store_summaries(_wh(spark, root), target))
+
+
+def subscriber_activity_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's unbroken periods of use, kept current as usage files arrive."""
+    out = backfill.job_folder(spark, "subscriber_activity_periods", root)
+    return activity.subscriber_activity_periods(_wh(spark, root), f"{out}/periods", f"{out}/checkpoint")
+
+
+def subscriber_churn_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Risk that a subscriber charged in a cycle is not charged in the next, learned from earlier cycles."""
+    return churn.subscriber_churn_scores(_wh(spark, root), MONTHLY_LOAD)

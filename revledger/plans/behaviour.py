@@ -13,6 +13,9 @@ from revledger.sources.tables import Warehouse
 MAD_TO_SIGMA = 1.4826
 """Scale turning a median absolute deviation into a normal standard deviation."""
 
+NO_SPREAD = 1e-12
+"""Share of the squared mean up to which a variance is the rounding error of equal amounts."""
+
 
 def daily_charge_totals(wh: Warehouse) -> DataFrame:
     """Usage charge total per (load, subscriber, service)."""
@@ -51,7 +54,7 @@ def charge_anomaly_scores(
         "_var", F.try_divide(ss - F.col("_n") * F.col("_mean") * F.col("_mean"), F.col("_n") - 1)
     )
     z_history = F.when(
-        (F.col("_n") >= min_history) & (F.col("_var") > 0),
+        (F.col("_n") >= min_history) & (F.col("_var") > NO_SPREAD * F.col("_mean") * F.col("_mean")),
         F.try_divide(F.col("amount") - F.col("_mean"), F.sqrt("_var")),
     )
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -22,9 +23,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from revledger.functions.money import MONEY, is_numeral
+from revledger.functions.money import is_numeral
 from revledger.functions.periods import date_from_key, is_date_key
 
+INGESTED_MONEY = DecimalType(20, 6)
+"""Type of money in ingested tables."""
+
 
 def _schema(spec: str) -> StructType:
     types = {"string": StringType(), "long": LongType(), "int": IntegerType(), "timestamp": TimestampType()}
@@ -68,7 +72,7 @@ def bad_date(c: str) -> Column:
 
 def bad_money(c: str) -> Column:
     """Not a plain numeral, or one that the money type cannot hold exactly."""
-    fits = is_numeral(c) & F.col(c).try_cast(MONEY).isNotNull() & ~F.col(c).rlike(r"\.[0-9]{6}[0-9]*[1-9]")
+    fits = is_numeral(c) & F.col(c).try_cast(INGESTED_MONEY).isNotNull() & ~F.col(c).rlike(r"\.[0-9]{6}[0-9]*[1-9]")
     return F.col(c).isNotNull() & ~F.coalesce(fits, F.lit(False))
 
 
@@ -115,7 +119,7 @@ def usage_charge_ingest(spark: SparkSession, extract: str, accepted_path: str, q
         "sta_datetime",
         date_from_key("bill_cycle").alias("bill_cycle"),
         date_from_key("input_time").alias("input_time"),
-        *[F.col(c).try_cast(MONEY).alias(c) for c in USAGE_MONEY],
+        *[F.col(c).try_cast(INGESTED_MONEY).alias(c) for c in USAGE_MONEY],
     ]
     return ingest(spark, extract, USAGE_CHARGE_SCHEMA, checks, typed, "input_time", accepted_path, quarantine_path)
 
@@ -130,7 +134,7 @@ def sale_line_ingest(spark: SparkSession, extract: str, accepted_path: str, quar
         "sale_trans_status",
         "accounting_code",
         date_from_key("sale_trans_date").alias("sale_date"),
-        *[F.col(c).try_cast(MONEY).alias(c) for c in SALE_MONEY],
+        *[F.col(c).try_cast(INGESTED_MONEY).alias(c) for c in SALE_MONEY],
         date_from_key("input_time").alias("load_date"),
     ]
     out = ingest(spark, extract, SALE_LINE_SCHEMA, checks, typed, "load_date", accepted_path, quarantine_path)

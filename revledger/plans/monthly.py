@@ -52,9 +52,9 @@ CLOSE_MEASURES = ("money_arise", "money_promotion", "money_adjustment", "money_a
 
 
 def _fact(df: DataFrame, part: str, amount: Column, cycle: str, rules: Rules) -> DataFrame:
-    cols = {p: F.lit(None).cast("decimal(24,7)") for p in FACT_PARTS}
+    cols = {p: F.lit(None).cast("decimal(25,7)") for p in FACT_PARTS}
     counts = {f"{p}_rows": F.lit(0) for p in FACT_PARTS}
-    cols[part] = amount.cast("decimal(24,7)")
+    cols[part] = amount.cast("decimal(25,7)")
     counts[f"{part}_rows"] = F.lit(1)
     return df.where(F.col("bill_cycle") == cycle).select(
         "contract_id",
@@ -289,7 +289,7 @@ def _bill_facts(wh: Warehouse, cycle: str, rules: Rules) -> DataFrame:
     }
     frames = []
     for part, (table, amount) in parts.items():
-        values = {p: (amount if p == part else F.lit(0)).cast("decimal(24,7)") for p in FACT_PARTS}
+        values = {p: (amount if p == part else F.lit(0)).cast("decimal(25,7)") for p in FACT_PARTS}
         frames.append(
             wh.load(table, cycle)
             .where(F.col("bill_cycle") == cycle)

@@ -24,7 +24,8 @@ REPORT_SCHEMA = StructType(
 )
 
 
-def _run(query_builder, checkpoint: str) -> None:
+def run_stream(query_builder, checkpoint: str) -> None:
+    """Work through everything that has arrived since the last run with this checkpoint."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -53,7 +54,7 @@ def sale_revenue_streaming(
         return rows.select(*REPORT_KEYS, report_money(F.col("revenue")).alias("revenue"))
 
     sink = ContributionSink(PartitionedTable(spark, target, "batch"), contribute)
-    _run(lines.writeStream.foreachBatch(sink), checkpoint)
+    run_stream(lines.writeStream.foreachBatch(sink), checkpoint)
     return sink.totals(REPORT_SCHEMA, REPORT_KEYS)
 
 
@@ -85,7 +86,7 @@ def usage_revenue_streaming(
         )
 
     sink = ContributionSink(PartitionedTable(spark, target, "batch"), contribute)
-    _run(usage.writeStream.foreachBatch(sink), checkpoint)
+    run_stream(usage.writeStream.foreachBatch(sink), checkpoint)
     rows = sink.totals(REPORT_SCHEMA, REPORT_KEYS)
     if newest_complete:
         return rows

@@ -1,7 +1,7 @@
 """Column functions: money text, rounding, date keys and reporting periods."""
 
 import datetime as dt
-from decimal import Decimal as D
+from decimal import Decimal as D, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +37,37 @@ def test_effective_discount(spark):
     assert got == [D("55"), D("34"), D("0"), D("0"), D("30")]
 
 
+@pytest.fixture(params=["true", "false"], ids=["ansi", "no ansi"])
+def ansi(spark, request):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_large_amounts_count_or_stop_the_job(spark, ansi):
+    assert _eval(spark, ["12345678901234567.25", "-99999999999999999"], money) == [D("12345678901234567.25"), D(-99999999999999999)]
+    with pytest.raises(Exception, match="17 whole digits"):
+        _eval(spark, ["123456789012345678"], money)
+
+
+def test_discount_with_a_large_vat_percentage(spark, ansi):
+    rows = [("30", "2200000"), ("-30", "2200000"), ("12345678901.5", "99999999999"), ("12345678901234567", "10"), ("0.01", "1999899"), ("0.01", "1999901")]
+    df = spark.createDataFrame(rows, "u string, p string")
+    got = [r[0] for r in df.select(effective_discount(F.lit(None).cast("string"), "u", "p")).collect()]
+
+    def expected(untaxed, vat):
+        exact = D(untaxed) * (100 + D(vat)) / 200
+        return int(abs(exact) + D("0.5")) * 2 * (1 if exact > 0 else -1)
+
+    with localcontext(prec=60):
+        assert got == [expected(*r) for r in rows]
+    with pytest.raises(Exception, match="too large"):
+        spark.createDataFrame([("12345678901234567", "99999999999")], "u string, p string").select(
+            effective_discount(F.lit(None).cast("string"), "u", "p")
+        ).collect()
+
+
 def test_date_from_key_is_strict(spark):
     values = ["20240314", "20240229", "2024031", "20240230", "2024-03-14", "20240314 10:00", " ", None]
     got = _eval(spark, values, date_from_key)
