@@ -3,8 +3,9 @@
 Two common layouts of byte-pair tokenizers can be stated as byte ranks, which
 ``tiktoken`` encodes much faster: byte-level pairs split by the usual pattern,
 and lower-cased words with an end-of-word suffix. Texts of plain Latin
-characters take that way; a text with any other character or with a special
-token's string, and every text of another layout, goes to the library itself.
+characters take that way; a text with any other character, with a special
+token's string or with very much white space in one piece, and every text of
+another layout, goes to the library itself.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tokenizers import Tokenizer
 
 UNUSUAL = re.compile("[^\t\n\r -~¡-©«-±´¶-¸»¿-ÿ]")
 """Characters whose class or normal form the two libraries might see differently."""
+LONG_SPACE = 10_000
+"""White space in one piece that the faster library's pattern, which is recursive, is spared."""
 BYTE_LEVEL_PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 WORD_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -33,6 +36,10 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _has_long_space(text: str) -> bool:
+    return len(text) >= LONG_SPACE and any(len(run) >= LONG_SPACE for run in re.findall(r"\s+", text))
+
+
 def _spaced_words(text: str) -> str:
     """A lower-cased text's words and marks, each followed by a space."""
     if PLAIN_WORDS.search(text) and "\n" in text:
@@ -80,12 +87,13 @@ class Encoder:
     def _ranked(self, text: str) -> list[int]:
         return self.ranks.encode_ordinary(_spaced_words(text.lower()) if self.words else text)
 
+    def _is_plain(self, text: str) -> bool:
+        unusual = UNUSUAL.search(text) or any(s in text for s in self.special)
+        return self.ranks is not None and not unusual and (self.words or not _has_long_space(text))
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, without any that the tokenizer would add around it."""
-        out: list[list[int] | None] = [
-            self._ranked(t) if self.ranks and not UNUSUAL.search(t) and not any(s in t for s in self.special) else None
-            for t in texts
-        ]
+        out: list[list[int] | None] = [self._ranked(t) if self._is_plain(t) else None for t in texts]
         rest = [i for i, ids in enumerate(out) if ids is None]
         # One text at a time: the library's own threads would take other tasks' cores.
         for i in rest:

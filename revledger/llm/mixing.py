@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revledger.llm.tables import unused_name
+
 SLICES = 4096
 """Hash slices of a source; each is ordered by one task."""
 
@@ -63,16 +65,17 @@ def training_positions(
     schedules: tuple[Schedule, ...] = DEFAULT_SCHEDULES,
     share: float = 1.5,
     max_passes: int = 2,
+    column: str = "mix",
 ) -> DataFrame:
     """Every row with how often and when the mix takes it.
 
-    Adds ``mix``, a struct of ``size`` (words), ``source_size``, ``target``
+    Adds ``column``, a struct of ``size`` (words), ``source_size``, ``target``
     (both of the row's source) and ``positions``: the training times, between
     0 and 1, of its copies; empty if the mix leaves it out. The mix holds
     ``share`` times the words of all documents. Null is a source of its own,
     after all others; null texts have size 0, and rows of size 0 are never
     repeated. The per-source totals (one row a source) pass through the
-    driver; documents never do. Any column named ``mix`` is replaced.
+    driver; documents never do. A column that has the name of ``column`` is replaced.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -86,7 +89,7 @@ def training_positions(
         "source string, source_size long, target double, start_weight double, end_weight double",
     )
 
-    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "mix"))
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != column))
     order = F.xxhash64("doc_id", "text")
     rows = documents.select(
         row.alias("row"), F.col("source").alias("of"), size.alias("size"), order.alias("order"), F.pmod(order, F.lit(SLICES)).alias("slice")
@@ -126,7 +129,7 @@ def training_positions(
 
     return placed.select(
         "row.*",
-        F.struct("size", "source_size", "target", F.transform(passes, time_of).alias("positions")).alias("mix"),
+        F.struct("size", "source_size", "target", F.transform(passes, time_of).alias("positions")).alias(column),
     )
 
 
@@ -136,9 +139,10 @@ def training_order(documents: DataFrame, **options) -> DataFrame:
     Has the columns of ``documents``; a document taken twice appears twice, at
     its two positions.
     """
+    mix = unused_name(documents, "mix")
     return (
-        training_positions(documents, **options)
-        .withColumn("mix", F.explode("mix.positions"))
-        .orderBy("mix")
+        training_positions(documents, column=mix, **options)
+        .withColumn(mix, F.explode(f"{mix}.positions"))
+        .orderBy(mix)
         .select(*(F.col(f"`{c}`") for c in documents.columns))
     )

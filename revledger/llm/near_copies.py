@@ -30,7 +30,7 @@ from pyspark.sql import Window
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from revledger.llm.minhash import band_keys, content_key, shingles, signatures
-from revledger.llm.tables import send_short_batches, written
+from revledger.llm.tables import send_short_batches, unused_name, written
 from revledger.operators.graph import connected_components
 
 BANDS = 30
@@ -197,6 +197,7 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows, with all their columns, that ``near_copy_groups`` keeps."""
     dropped = near_copy_groups(documents, words, percent).where(~F.col("kept"))
-    dropped = dropped.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    copy = unused_name(documents, "copy")
+    dropped = dropped.select(F.struct("doc_id", "text_hash").alias(copy)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(f"{copy}.doc_id")) & (F.xxhash64("text") == F.col(f"{copy}.text_hash"))
     return documents.join(dropped, same, "left_anti")

@@ -40,7 +40,7 @@ class Forest:
         return np.array([((vectors @ p > 0) * bits).sum(1, dtype=np.uint64) for p in self.planes])
 
     def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query, the rows under the longest common depth that has ``wanted`` of them."""
+        """For each query, the rows under the longest common depth that has ``wanted`` of them, counted in every tree."""
         codes = self._codes(np.column_stack([queries, np.zeros(len(queries))]))
         low = np.zeros(codes.shape, np.int64)
         high = np.full(codes.shape, self.codes.shape[1], np.int64)
@@ -111,7 +111,12 @@ def nearest(
             by_vector = np.argsort(which.reshape(-1), kind="stable")
             starts = np.searchsorted(which.reshape(-1)[by_vector], np.arange(len(distinct) + 1))
             asked_ids, asked_vectors = block.column("vec_id").to_numpy(), _matrix(block, "embedding")
-            held = Forest(distinct, trees).candidates(asked_vectors, int(wanted * len(distinct)) + k + 1)
+            gathered = int(wanted * len(distinct)) + k + 1
+            # Every tree may gather the same rows, the query's own first. Where they could be too few, all are compared.
+            if gathered < trees * (k + 1):
+                held = [np.arange(len(distinct))] * len(asked_ids)
+            else:
+                held = Forest(distinct, trees).candidates(asked_vectors, gathered)
             for query, vector, rows_ in zip(asked_ids, asked_vectors, held, strict=True):
                 score = np.einsum("ij,j->i", distinct[rows_], vector)
                 if len(rows_) > 4 * k:

@@ -2,7 +2,7 @@
 
 An edit inserts, deletes or replaces one character. In a short line that may be
 all that matters (a year, a price, a list item), so lines of fewer than
-``EDITED_FROM`` characters only repeat their equals. Two lines within one edit
+``edited_from`` characters only repeat their equals. Two lines within one edit
 have a half in common, character for character, and what is left of them is
 equal once a character is deleted from one or both (the deletion
 neighbourhood). So
@@ -21,7 +21,7 @@ within one edit of the line they come down to. The earliest line of a key thus
 stands for all, and no pairs within a group are needed.
 
 Everything is a built-in Spark function. Earlier means a smaller ``doc_id``,
-then a smaller line number. Blank lines always stay.
+then a smaller line number. Blank lines, of white space only, always stay.
 """
 
 from __future__ import annotations
@@ -29,18 +29,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revledger.llm.tables import written
+from revledger.llm.tables import unused_name, written
 
 EDITED_FROM = 20
 """Length from which both lines of a pair may differ by an edit."""
 
+FILTER_BITS = 2**26
+"""Size of the bit set that tells most lines without a partner; 8 MB however large the corpus is."""
+
 
 def _lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, line_no, line`` of every line that is not blank."""
     return (
         documents.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.trim("line") != "")
+        .where(F.col("line").rlike(r"\S"))
     )
 
 
@@ -98,13 +101,13 @@ def _variant_keys(half: Column, rest: Column) -> Column:
     return F.concat(F.array_compact(whole), cut)
 
 
-def _meeting(hashed: DataFrame) -> DataFrame:
+def _meeting(hashed: DataFrame, edited_from: int) -> DataFrame:
     """Distinct lines by the halves they share with a line of about their length.
 
     Returns ``h, half, size, first`` and whether a ``longer``, ``shorter`` or
     ``equal`` line is there to be met by that half.
     """
-    halves = hashed.where(F.col("n") >= EDITED_FROM).select("h", "n", F.explode("halves").alias("part")).select("h", "n", "part.*")
+    halves = hashed.where(F.col("n") >= edited_from).select("h", "n", F.explode("halves").alias("part")).select("h", "n", "part.*")
     shared = halves.groupBy("half").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high")
     shared = written(shared.select("half"), "shared-halves")
     rows = written(halves.join(shared, "half", "left_semi").distinct(), "line-halves")
@@ -131,13 +134,33 @@ def _meeting(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _near_repeats(lines: DataFrame, hashed: DataFrame) -> DataFrame:
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose hash ``h`` is in ``wanted``, and few others.
+
+    A bit set of the wanted hashes, in slices, goes to every task. The more
+    hashes it holds, the more others pass, so an exact join must follow.
+    """
+    bit = F.pmod("h", F.lit(FILTER_BITS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(bit).alias("slice")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        rows.withColumn("slice", F.bitmap_bucket_number(bit))
+        .join(F.broadcast(bits), "slice")
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1)
+        .drop("slice", "bits")
+    )
+
+
+def _near_repeats(lines: DataFrame, hashed: DataFrame, edited_from: int) -> DataFrame:
     """``content`` of the distinct lines that have an earlier one within one edit."""
-    meeting = written(_meeting(hashed), "meeting-halves")
+    meeting = written(_meeting(hashed, edited_from), "meeting-halves")
 
     wanted = meeting.select("h").distinct()
+    places = lines.select(F.xxhash64("line").alias("h"), "line", F.struct("doc_id", "line_no").alias("place"))
+    # Without the bit set, the text of every line would be shuffled to fetch a few.
     texts = (
-        lines.select(F.xxhash64("line").alias("h"), "line", F.struct("doc_id", "line_no").alias("place"))
+        _likely_among(places, wanted)
         .join(wanted, "h", "left_semi")
         .groupBy("h")
         .agg(F.first("line").alias("line"), F.min("place").alias("place"))
@@ -178,7 +201,7 @@ def _near_repeats(lines: DataFrame, hashed: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, edited_from: int = EDITED_FROM) -> DataFrame:
     """``doc_id, text_hash, dropped`` of the documents that lose lines.
 
     ``dropped`` lists line numbers from 0, in order. Documents without an id
@@ -186,7 +209,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = _lines(documents)
     hashed = written(_hashed(lines), "hashed-lines")
-    near = written(_near_repeats(lines, hashed), "near-repeats").withColumn("near", F.lit(True))
+    near = written(_near_repeats(lines, hashed, edited_from), "near-repeats").withColumn("near", F.lit(True))
     keyed = hashed.select("doc_id", "text_hash", "line_no", "content")
     firsts = (
         keyed.groupBy("content")
@@ -202,13 +225,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, edited_from: int = EDITED_FROM) -> DataFrame:
     """The documents, with all their columns, without their repeated lines.
 
     A document all of whose lines repeat stays, with an empty text.
     """
-    found = repeated_lines(documents).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i))
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = documents.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    lost = unused_name(documents, "lost")
+    found = repeated_lines(documents, edited_from).select(F.struct("doc_id", "text_hash", "dropped").alias(lost))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col(f"{lost}.dropped"), i))
+    text = F.when(F.col(lost).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    same = (F.col("doc_id") == F.col(f"{lost}.doc_id")) & (F.xxhash64("text") == F.col(f"{lost}.text_hash"))
+    joined = documents.join(found, same, "left")
     return joined.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns))

@@ -46,13 +46,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_written_order(df: DataFrame) -> DataFrame:
     """The rows of a table read from Parquet files, in the order in which Spark wrote them.
 
     Spark deals files to tasks by size, so reading alone loses the order. Files
     are named by the number of the partition they hold.
     """
-    file = F.col("_metadata.file_name")
-    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
-    placed = df.select("*", part.alias("_part"), file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    return placed.orderBy("_part", "_file", "_row").drop("_part", "_file", "_row")
+    source = df.metadataColumn("_metadata")
+    part = F.regexp_extract(source["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return df.orderBy(part, source["file_name"], source["row_index"])

@@ -15,7 +15,7 @@ from revledger.llm.token_counts import token_counts
 def test_counts_come_from_the_cache_once_stored(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    texts = ["one two", "one two", None, "", "naïve 日本 <|endoftext|> x", "long " * 30000]
+    texts = ["one two", "one two", None, "", "naïve 日本 <|endoftext|> x", "long " * 30000, " " * 300_000 + "x\n" * 9 + "\n \t" * 99_999 + "y"]
     documents = spark.createDataFrame(list(enumerate(texts)) + [(0, "one two"), (None, "no id")], "doc_id long, text string")
     cache = str(tmp_path / "cache")
     expected = sorted(
@@ -27,10 +27,10 @@ def test_counts_come_from_the_cache_once_stored(spark, tmp_path):
     )
     for _ in range(2):
         assert sorted(map(tuple, token_counts(documents, path, cache).collect()), key=repr) == expected
-        assert spark.read.parquet(cache).count() == 5
+        assert spark.read.parquet(cache).count() == 6
     more = documents.unionByName(spark.createDataFrame([(9, "another")], "doc_id long, text string"))
-    assert token_counts(more, path, cache).count() == 9
-    assert spark.read.parquet(cache).count() == 6
+    assert token_counts(more, path, cache).count() == 10
+    assert spark.read.parquet(cache).count() == 7
     assert token_counts(documents.limit(0), path, cache).count() == 0
 
 
@@ -79,6 +79,20 @@ def test_short_lines_repeat_only_their_equals(spark):
     assert repeated_lines(documents).first().dropped == [8, 10]
 
 
+def test_blank_lines_with_windows_ends_stay(spark):
+    text = "One line.\r\n\r\n\t\r\nAnother line.\r\n\r\nOne line.\r\n"
+    documents = spark.createDataFrame([(1, text, "x", 5)], "doc_id long, text string, _id string, lost int")
+    kept = drop_repeated_lines(documents)
+    assert kept.columns == documents.columns
+    assert tuple(kept.first()) == (1, text.replace("\nOne line.\r", ""), "x", 5)
+
+
+def test_length_from_which_edits_count_is_an_argument(spark):
+    documents = spark.createDataFrame([(1, "abcdefgh\nabcdefgx")], "doc_id long, text string")
+    assert repeated_lines(documents).count() == 0
+    assert repeated_lines(documents, edited_from=8).first().dropped == [1]
+
+
 def test_secrets_by_pattern_and_by_tagger(spark):
     draw = random.Random(3)
 

@@ -65,6 +65,18 @@ def test_neighbours_against_all_products(spark):
     assert nearest(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 5, 20, 40, 700])
+def test_few_vectors_find_all_their_neighbours(spark, n):
+    vectors = np.random.default_rng(n).standard_normal((n, 8)).astype("f4")
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = nearest(table, table.where("vec_id % 20 = 0")).collect()
+    exact = vectors.astype("f8") @ vectors.astype("f8").T
+    for q in range(0, n, 20):
+        own = [r.vec_id for r in sorted((r for r in got if r.query_id == q), key=lambda r: r.rank)]
+        assert own == [i for i in np.lexsort((np.arange(n), -exact[q])) if i != q][:20]
+
+
 def test_registered_domains_by_suffix_rules(spark):
     expected = {
         "shop.bad.com.mx": ("bad.com.mx", "com.mx"),
