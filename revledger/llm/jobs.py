@@ -74,6 +74,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
             "mix.target",
             (F.col("mix.size") * F.size("mix.positions")).alias("taken"),
             F.array_min("mix.positions").alias("position"),
+            F.col("mix.positions").alias("positions"),
         )
         .orderBy(F.col("position").asc_nulls_last(), "doc_id")
     )

@@ -8,7 +8,7 @@ triples of characters, which also serve scripts that do not part words. Weighted
 by inverse document frequency, with a fixed weight for each group, and reduced by
 a truncated singular value decomposition, labelled texts become short unit vectors. These are sent to every task; each document
 is compared with all of them, block by block, and its nearest neighbours vote
-with their cosine similarity as weight.
+with the fourth power of their cosine similarity as weight.
 
 The labelled sample is bounded (``max_labelled``), so the model's size does not
 grow with the corpus. Every document is scored over its whole text.

@@ -54,7 +54,7 @@ ASSIGNED_VALUE = re.compile(
 
 NAMES = ("pass", "pwd", "secret", "token", "key", "cred", "auth")
 NAME = re.compile("|".join(NAMES), re.IGNORECASE)
-NAME_ASSIGNED = re.compile(rf"""(?:{"|".join(NAMES)})[^\s:=]*\s*[:=]""", re.IGNORECASE)
+NAMED_RUN = re.compile(r"[^\s:=]++(\s*+[:=])?")
 ASSIGNMENT = re.compile(r"""[:=]["'(\[{]*\s++(?=\S{8})""")
 ODD_WORD = re.compile(r"(?<!\S)(?=\S{8})(?:[^\s0-9:=a-z]++|[a-z]++(?![A-Z]))*+\S+")
 WORD = re.compile(r"\S+")
@@ -64,7 +64,6 @@ BEGINS = re.compile(r"(?=[^A-Za-z]*[A-Za-z])(?=[^0-9]*[0-9]).{8}", re.DOTALL)
 OUTSIDE, BEGIN, INSIDE = range(3)
 FEATURES = 4096
 PER_PIECE = 13
-LONGEST_EXAMPLE = 16
 NEVER = -1e9
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -83,24 +82,38 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, int]]:
     return sorted(spans)
 
 
+def _after_assigned_name(text: str) -> int | None:
+    """Where the first assignment to a secret's name ends."""
+    return next((m.end() for m in NAMED_RUN.finditer(text) if m[1] and NAME.search(m[0])), None)
+
+
 def suspects(text: str) -> Iterator[tuple[int, str, str]]:
     """``start, words before, word`` of every word to decode."""
     starts = {m.start() for m in ODD_WORD.finditer(text)}
     starts.update(m.end() for m in ASSIGNMENT.finditer(text))
     lower = text.lower()
     if any(name in lower for name in NAMES):
+        word_end = 0
         for name in NAME.finditer(text):
-            at = name.end()
+            # Names in one word lead to the same two words behind it.
+            if name.end() <= word_end:
+                continue
+            word_end = WORD.match(text, name.end() - 1).end()
+            at = word_end
             for _ in range(2):
                 following = NEXT_WORD.match(text, at)
                 if not following:
                     break
                 at = following.end()
                 starts.add(at)
-    for at in sorted(starts):
-        word = WORD.match(text, at)[0]
-        if len(word) >= 8:
-            yield at, " ".join(text[max(0, at - 48) : at].split()[-2:]).lower(), word
+    if not starts:
+        return
+    before = ("", "")
+    for match in WORD.finditer(text):
+        word = match[0]
+        if match.start() in starts and len(word) >= 8:
+            yield match.start(), " ".join(filter(None, before)).lower(), word
+        before = (before[1], word)
 
 
 def text_features(text: str) -> str:
@@ -122,23 +135,23 @@ def _naming(before: str) -> str:
     open_ = before.rstrip("\"'([{")
     if not open_.endswith((":", "=")):
         return "named" if NAME.search(before) else ""
-    return "assigned name" if NAME_ASSIGNED.search(before) else "assigned"
+    return "assigned name" if _after_assigned_name(before) else "assigned"
 
 
 def piece_features(before: str, pieces: list[str], around: str, hidden: bool = False) -> np.ndarray:
     """Hashed features of each piece: ``PER_PIECE`` places in the weight table."""
     words = before.split()
     naming = "" if hidden else _naming(before)
-    own_name = None if hidden else NAME_ASSIGNED.search("".join(pieces))
+    own_name = None if hidden else _after_assigned_name("".join(pieces))
     at = 0
     rows = []
     for i, piece in enumerate(pieces):
-        shape = _shape(piece[:256])
-        digits = sum(c.isdigit() for c in piece[:256])
+        shape = _shape(piece)
+        digits = sum(c.isdigit() for c in piece)
         near = ("", "", "", "", "") if hidden else (
             str(min(i, 3)),
-            pieces[i - 1][-12:].lower() if i else "",
-            pieces[i + 1][:4] if i + 1 < len(pieces) else "",
+            pieces[i - 1].lower() if i else "",
+            pieces[i + 1].lower() if i + 1 < len(pieces) else "",
             words[-1] if words else "",
             words[-2] if len(words) > 1 else "",
         )
@@ -147,11 +160,11 @@ def piece_features(before: str, pieces: list[str], around: str, hidden: bool = F
             f"length {len(piece).bit_length()}",
             f"kinds {''.join(sorted(set(shape)))[:6]}",
             f"turns {min(len(shape) // 4, 4)}",
-            f"digits {4 * digits // len(piece[:256])}",
+            f"digits {4 * digits // len(piece)}",
             f"hex {not piece.strip('0123456789abcdef')} {len(piece) >= 8}",
             *(f"near {k} {n}" for k, n in enumerate(near)),
             f"around {'' if hidden else around}",
-            f"naming {'assigned name' if own_name and at > own_name.end() else naming}",
+            f"naming {'assigned name' if own_name and at > own_name else naming}",
             "piece",
         )
         rows.append([_place(n) for n in names])
@@ -259,11 +272,12 @@ def _taught_spans(text: str) -> list[tuple[int, int]]:
     return whole + [(a, b) for _, _, b, a in pattern_spans(text) if not any(s < b and a < e for s, e in whole)]
 
 
-def fit_tagger(documents: DataFrame, max_examples: int = 3000) -> Tagger | None:
+def fit_tagger(documents: DataFrame, max_examples: int = 3000, most_pieces: int = 16) -> Tagger | None:
     """Learn from the patterns' finds in all documents; ``None`` if they find nothing.
 
     Examples are single words. Of those with and of those without a find,
-    ``max_examples`` each are used, chosen by a hash.
+    ``max_examples`` each are used, chosen by a hash. Words of more than
+    ``most_pieces`` pieces teach nothing, but are tagged like all others.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,7 +295,7 @@ def fit_tagger(documents: DataFrame, max_examples: int = 3000) -> Tagger | None:
                         at, last = at + len(piece), own
                     rows.append((before, word, around, tags, "1" in tags))
             yield pa.RecordBatch.from_pylist(
-                [dict(zip(("before", "word", "around", "tags", "secret"), r, strict=True)) for r in rows if len(r[3]) <= LONGEST_EXAMPLE],
+                [dict(zip(("before", "word", "around", "tags", "secret"), r, strict=True)) for r in rows if len(r[3]) <= most_pieces],
                 pa.schema([("before", pa.string()), ("word", pa.string()), ("around", pa.string()), ("tags", pa.string()), ("secret", pa.bool_())]),
             )
 
@@ -296,16 +310,16 @@ def fit_tagger(documents: DataFrame, max_examples: int = 3000) -> Tagger | None:
         return None
     shapes = _fit(rows, lambda _: True)
     # What stands after an assigned name without a find may well be a secret, so it teaches nothing.
-    taught = [r for r in rows if r.secret or not (_naming(r.before) == "assigned name" or NAME_ASSIGNED.search(r.word))]
+    taught = [r for r in rows if r.secret or not (_naming(r.before) == "assigned name" or _after_assigned_name(r.word))]
     taught = [r if r.secret or shapes is None else _retagged(r, shapes) for r in taught]
-    return _fit(taught + _drawn(rows), lambda r: r.order % 2 == 0 and _told_by_shape(r))
+    return _fit(taught + _drawn(rows, most_pieces), lambda r: r.order % 2 == 0 and _told_by_shape(r))
 
 
 def _told_by_shape(row: Row) -> bool:
     return "1" not in row.tags or bool(BEGINS.match(PIECE.findall(row.word)[row.tags.index("1")]))
 
 
-def _drawn(rows: list[Row], values: int = 400) -> list[Row]:
+def _drawn(rows: list[Row], most_pieces: int, values: int = 400) -> list[Row]:
     """Drawn values that are secrets after an assigned name, and none after other words."""
     draw = random.Random(1)
     alphabets = (string.ascii_lowercase, string.ascii_letters, string.digits, string.ascii_letters + string.digits + "!#$%&*@^~?")
@@ -314,7 +328,7 @@ def _drawn(rows: list[Row], values: int = 400) -> list[Row]:
         value = "".join(draw.choices(alphabets[i % 4], k=draw.randrange(8, 21)))
         quote = draw.choice(["", "", '"'])
         inner = PIECE.findall(value)
-        if len(inner) + 3 > LONGEST_EXAMPLE:
+        if len(inner) + 3 > most_pieces:
             continue
         word, edge = quote + value + quote, "0" * len(quote)
         other = "".join(draw.choices(string.ascii_lowercase, k=5))

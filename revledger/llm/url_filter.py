@@ -40,8 +40,8 @@ RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
-MOST_LABELS = 8
-"""Labels at the end of a host that a suffix rule may cover; published ones have five at most."""
+ADDRESS = r"^(\d+(\.\d+){3}|\[.*\])$"
+"""Hosts that are numbers instead of names."""
 LEVELS = ("everywhere", "suffix", "domain", "host")
 
 
@@ -72,11 +72,14 @@ def with_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFra
 
     ``suffixes`` has one ``rule`` a row, in the form of the public suffix list
     (see ``suffixes.py``, whose rules are the default). An exception wins, then
-    the longest rule.
+    the longest rule. A port does not belong to either; an address is its own
+    domain and suffix.
     """
     if suffixes is None:
         suffixes = hosts.sparkSession.createDataFrame([(rule,) for rule in SUFFIXES], "rule string")
-    parts = F.split("host", r"\.")
+    most_labels = suffixes.agg(F.max(F.size(F.split("rule", r"\.")))).first()[0] or 1
+    name = F.regexp_replace("host", r":\d*$", "")
+    parts = F.when(name.rlike(ADDRESS), F.array(name)).otherwise(F.split(name, r"\."))
 
     def last(labels: Column) -> Column:
         return F.array_join(F.slice(parts, F.greatest(F.size(parts) - labels + 1, F.lit(1)), labels), ".")
@@ -88,7 +91,7 @@ def with_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFra
             F.struct(F.concat(F.lit("!"), last(labels)).alias("rule"), F.lit(True).alias("exception"), (labels - 1).alias("labels")),
         )
 
-    endings = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MOST_LABELS))), rules)
+    endings = F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(most_labels))), rules)
     found = (
         hosts.select("host", F.explode(F.flatten(endings)).alias("ending"))
         .select("host", "ending.*")

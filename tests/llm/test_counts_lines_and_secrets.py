@@ -3,12 +3,13 @@
 import os
 import random
 import re
+import time
 
 import pytest
 from tokenizers import Tokenizer
 
 from revledger.llm.repeated_lines import drop_repeated_lines, repeated_lines
-from revledger.llm.secrets import find_secrets, fit_tagger
+from revledger.llm.secrets import find_secrets, fit_tagger, piece_features, suspects
 from revledger.llm.token_counts import token_counts
 
 
@@ -123,6 +124,17 @@ def test_secrets_by_pattern_and_by_tagger(spark):
     assert find_secrets(plain, None).first().spans == []
 
 
+def test_words_of_any_length_take_linear_time_and_count_whole():
+    text = "key" * 100_000 + " " + "pwd" * 50_000 + "= " + "x" * 100 + " abcdefgh"
+    started = time.monotonic()
+    found = list(suspects(text))
+    assert time.monotonic() - started < 5
+    assert [(before.split()[-1][-4:], len(word)) for _, before, word in found][-2:] == [("pwd=", 100), ("x" * 4, 8)]
+    pieces = ["a" * 300 + "9", "b"]
+    assert (piece_features("", pieces, "") != piece_features("", ["a" * 301, "b"], "")).any()
+    assert (piece_features("pass" + "w" * 99 + " =", ["abc"], "") != piece_features("w" * 99 + " =", ["abc"], "")).any()
+
+
 def test_secrets_of_any_characters_under_names_without_a_pattern(spark):
     """All passwords and keys here are made up for the test."""
     draw = random.Random(4)

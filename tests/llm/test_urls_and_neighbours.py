@@ -86,6 +86,10 @@ def test_registered_domains_by_suffix_rules(spark):
         "a.b.any.ck": ("b.any.ck", "any.ck"),
         "a.www.ck": ("www.ck", "ck"),
         "localhost": ("localhost", "localhost"),
+        "a.example.com:8080": ("example.com", "com"),
+        "10.1.2.3": ("10.1.2.3", "10.1.2.3"),
+        "192.168.2.3:80": ("192.168.2.3", "192.168.2.3"),
+        "[2001:db8::1]:443": ("[2001:db8::1]", "[2001:db8::1]"),
         "": ("", ""),
     }
     hosts = spark.createDataFrame([(h,) for h in expected], "host string")
