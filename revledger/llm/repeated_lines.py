@@ -158,10 +158,11 @@ def _near_repeats(lines: DataFrame, hashed: DataFrame, edited_from: int) -> Data
 
     wanted = meeting.select("h").distinct()
     places = lines.select(F.xxhash64("line").alias("h"), "line", F.struct("doc_id", "line_no").alias("place"))
-    # Without the bit set, the text of every line would be shuffled to fetch a few.
+    # Without the bit set, the text of every line would be shuffled to fetch a few. The exact join
+    # is an inner one, since Spark would move a semi-join below the bit set.
     texts = (
         _likely_among(places, wanted)
-        .join(wanted, "h", "left_semi")
+        .join(wanted, "h")
         .groupBy("h")
         .agg(F.first("line").alias("line"), F.min("place").alias("place"))
         .orderBy("place")
