@@ -22,6 +22,7 @@ from revledger.plans import (
     audits,
     backfill,
     behaviour,
+    changes,
     churn,
     daily,
     dimensions,
@@ -33,9 +34,10 @@ from revledger.plans import (
     monthly,
     promotions,
     sale,
+    statements,
     totals,
 )
-from revledger.streaming import activity, dedup
+from revledger.streaming import activity, alerts, dedup
 from revledger.streaming import reports as stream_reports
 from revledger.sources.tables import Warehouse
 
@@ -162,7 +164,7 @@ def reporting_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def sale_revenue_merged(spark: SparkSession, root: str) -> DataFrame:
     """Sale revenue by transaction date over all loads, kept as a table keyed by load so reprocessing replaces."""
-    target = backfill.job_folder(spark, "sale_revenue_by_load", root)
+    target = backfill.job_folder(spark, "sale_revenue_merged", root)
     return backfill.sale_revenue_merged_table(_wh(spark, root), target)
 
 
@@ -457,7 +459,8 @@ def sale_revenue_streaming(spark: SparkSession, root: str) -> DataFrame:
 def usage_revenue_streaming(spark: SparkSession, root: str) -> DataFrame:
     """Daily service revenue per load kept current as usage files arrive."""
     out = backfill.job_folder(spark, "usage_revenue_streaming", root)
-    return stream_reports.usage_revenue_streaming(_wh(spark, root), f"{out}/report", f"{out}/checkpoint")
+    # A warehouse at rest holds whole loads, the newest included.
+    return stream_reports.usage_revenue_streaming(_wh(spark, root), f"{out}/report", f"{out}/checkpoint", newest_complete=True)
 
 
 def usage_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -535,3 +538,50 @@ def subscriber_activity_periods(spark: SparkSession, root: str) -> DataFrame:
 def subscriber_churn_scores(spark: SparkSession, root: str) -> DataFrame:
     """Risk that a subscriber charged in a cycle is not charged in the next, learned from earlier cycles."""
     return churn.subscriber_churn_scores(_wh(spark, root), MONTHLY_LOAD)
+
+
+# Bills, balances and changes ---------------------------------------------------------------
+
+
+def monthly_close_restated(spark: SparkSession, root: str) -> DataFrame:
+    """The closes with late charges, promotions and adjustments of their cycles, beside what was published."""
+    runs = (dt.date(2024, 2, 15), dt.date(2024, 3, 15), dt.date(2024, 4, 15))
+    return monthly.monthly_close_restated(_wh(spark, root), monthly_close_backfill(spark, root), runs)
+
+
+def collection_staff_receivables(spark: SparkSession, root: str) -> DataFrame:
+    """What each collection staff member has to collect for a cycle, and what nobody or several collect."""
+    return statements.collection_staff_receivables(_wh(spark, root), MONTHLY_LOAD)
+
+
+def subscriber_bill_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Change of billed revenue from cycle to cycle by subscribers who started, stopped, or pay more or less."""
+    return statements.subscriber_bill_movements(_wh(spark, root), audits.MONTHLY_LOADS)
+
+
+def unclosed_usage_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers whose open usage of a closed cycle never reached the closed charges."""
+    return statements.unclosed_usage_charges(_wh(spark, root), audits.MONTHLY_LOADS)
+
+
+def deferred_revenue_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Prepaid money still owed as service at each cycle's end, and how it moved."""
+    return statements.deferred_revenue_movements(_wh(spark, root), audits.MONTHLY_LOADS)
+
+
+def snapshot_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """What changed from load to load in installations and shops, kept as a log that can rebuild every load."""
+    wh, out = _wh(spark, root), backfill.job_folder(spark, "snapshot_change_log", root)
+    logs = []
+    for name, id_column in (("sub_infrastructure", "sub_infrastructure_id"), ("shop", "shop_id")):
+        log = changes.change_log(wh.table(name), name, id_column)
+        log.write.mode("overwrite").parquet(f"{out}/{name}")
+        logs.append(spark.read.schema(log.schema).parquet(f"{out}/{name}").select(*changes.LOG_COLUMNS))
+    return logs[0].unionByName(logs[1])
+
+
+def spend_limit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers whose open charges of a cycle passed the spending limit, with the load that did it."""
+    out = backfill.job_folder(spark, "spend_limit_alerts", root)
+    # A warehouse at rest holds whole loads, the newest included.
+    return alerts.spend_limit_alerts(_wh(spark, root), f"{out}/alerts", f"{out}/checkpoint", newest_complete=True)

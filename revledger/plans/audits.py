@@ -80,10 +80,12 @@ def missing_loads(
 def load_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, distinct rows and repeated rows per load of one table.
 
-    Rows are first grouped on every column (NULLs equal), which combines exact
-    copies map-side; the per-load totals come from that small result.
+    Rows are repeats when they agree in every column, NULLs being equal. They
+    are told apart by 128 bits of hash, so no whole row is shuffled.
     """
-    per_row = df.groupBy(*df.columns).agg(_count().alias("_n"))
+    values = [*df.columns, *(F.col(c).isNull() for c in df.columns)]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash_{seed}") for seed in (1, 2)]
+    per_row = df.select("input_time", *hashes).groupBy("input_time", "_hash_1", "_hash_2").agg(_count().alias("_n"))
     return per_row.groupBy("input_time").agg(
         F.lit(table_name).alias("table_name"),
         F.sum("_n").alias("rows"),

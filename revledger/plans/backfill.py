@@ -25,7 +25,7 @@ from revledger.plans import daily, monthly, sale
 from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.storage import shared_dir
 from revledger.sources.tables import Warehouse
-from revledger.sources.versioned import PartitionedTable
+from revledger.sources.versioned import PartitionedTable, VersionedTable
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -171,20 +171,59 @@ def monthly_close_backfill(
     return table.read(schema).select(*schema.fieldNames())
 
 
+SALE_INPUTS = {
+    "rp_daily_revenue": (
+        "sale_trans_status",
+        "accounting_code",
+        "shop_id",
+        "sale_trans_date",
+        "amount",
+        "discount_amount",
+        "discount_amount_tax",
+        "vat_amount",
+        "price_vat",
+    ),
+    "shop": ("shop_id", "province"),
+    "product_catalog": ("product_code", "accounting_code"),
+}
+"""Tables and columns that sale revenue depends on."""
+
+
+def _sale_input_marks(wh: Warehouse, rules: Rules) -> dict[str, str]:
+    """For each sale load, a mark that changes with any value its revenue depends on."""
+
+    def marked(name: str) -> DataFrame:
+        columns = SALE_INPUTS[name]
+        row = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)).cast("decimal(38,0)")
+        rows = wh.table(name)
+        by_load = rows.groupBy("input_time") if "input_time" in rows.columns else rows.groupBy()
+        return by_load.agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(row)).alias(name))
+
+    every_load = f"{marked('product_catalog').first()[0]}|{rules}"
+    marks = marked("rp_daily_revenue").join(marked("shop"), "input_time", "left")
+    return {r["input_time"]: f"{r['rp_daily_revenue']}|{r['shop']}|{every_load}" for r in marks.collect()}
+
+
 def sale_revenue_merged_table(wh: Warehouse, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sale revenue by transaction date, kept as a table keyed by load and group.
 
-    Every load's groups are computed in one pass and replace the whole table,
-    one partition per load: a load that was corrected counts once, and one
-    that has no counted line any more not at all. The result sums the stored
-    contributions per group.
+    Only loads that are new, corrected or gone since the last run are computed,
+    and each replaces its own part of the table, so a corrected load counts once
+    and one that is gone not at all. The result sums the stored parts by group.
     """
-    per_load = sale.sale_revenue_all_loads(wh, rules)
-    (
-        per_load.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("load_date")
-        .parquet(target)
-    )
-    stored = wh.spark.read.schema(per_load.schema).parquet(target)
-    return sale._report(stored.groupBy(*sale.KEYS).agg(F.sum("revenue").alias("revenue")))
+    spark = wh.spark
+    table, kept = PartitionedTable(spark, target, "input_time"), VersionedTable(spark, f"{target}_marks")
+    catalog = wh.table("product_catalog")
+
+    def compute(loads: list[str]) -> DataFrame:
+        return sale.sale_revenue_by_load(wh.load("rp_daily_revenue", loads), wh.load("shop", loads), catalog, rules)
+
+    before = kept.read()
+    stored = {} if before is None else {r["input_time"]: r["mark"] for r in before.collect()}
+    marks = _sale_input_marks(wh, rules)
+    changed = sorted(load for load in marks.keys() | stored.keys() if marks.get(load) != stored.get(load))
+    if changed:
+        table.write_periods(changed, compute(changed))
+        kept.write(spark.createDataFrame(sorted(marks.items()), "input_time string, mark string"))
+    parts = table.read(compute([]).schema)
+    return sale._report(parts.groupBy(*sale.KEYS).agg(F.sum("revenue").alias("revenue")))

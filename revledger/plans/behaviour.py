@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revledger.functions.money import charge_total
+from revledger.operators.graph import materialize
 from revledger.sources.tables import Warehouse
 
 MAD_TO_SIGMA = 1.4826
@@ -145,7 +146,8 @@ def subscriber_usage_segments(wh: Warehouse, k: int = 5, seed: int = 7) -> DataF
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = subscriber_features(wh)
+    # The scaler, every round of the clustering and the result read the features.
+    feats = materialize(subscriber_features(wh))
     scaled_cols = [F.signum(c) * F.log1p(F.abs(c)) for c in SEGMENT_FEATURES]
     logged = feats.select("sub_id", *SEGMENT_FEATURES, *[c.alias(f"_{n}") for c, n in zip(scaled_cols, SEGMENT_FEATURES)])
     vec = VectorAssembler(inputCols=[f"_{n}" for n in SEGMENT_FEATURES], outputCol="_raw").transform(logged)

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 
 from revledger.functions.money import is_numeral
 from revledger.functions.periods import date_from_key, is_date_key
+from revledger.sources.tables import spread_by_load
 
 INGESTED_MONEY = DecimalType(20, 6)
 """Type of money in ingested tables."""
@@ -100,7 +101,7 @@ def ingest(
     accepted, rejected = split_valid(raw, checks)
     rejected.write.mode("overwrite").parquet(quarantine_path)
     out = accepted.select(*typed)
-    out.write.mode("overwrite").partitionBy(load_column).parquet(accepted_path)
+    spread_by_load(out, load_column).write.mode("overwrite").partitionBy(load_column).parquet(accepted_path)
     return spark.read.schema(out.schema).parquet(accepted_path).select(*out.columns)
 
 

@@ -34,6 +34,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ from revledger.rules import DEFAULT_RULES, Rules
 from revledger.sources.tables import Warehouse
 
 FACT_PARTS = ("usage", "promotion", "adjustment")
+CYCLE_FACTS = ("sub_usage_charge_freeze", "sub_promotion_detail", "adjustment_detail")
 KEYS = ("province_code", "product_code")
 CLOSE_MEASURES = ("money_arise", "money_promotion", "money_adjustment", "money_allocate")
 
@@ -187,9 +189,14 @@ def component_values(grouped: DataFrame) -> DataFrame:
 
 
 class MonthlyInputs:
-    """The loads a close reads: five fact loads, contracts and month-end infrastructure."""
+    """The loads a close reads: five fact loads, contracts and month-end infrastructure.
 
-    def __init__(self, wh: Warehouse, as_of: dt.date | str, rules: Rules = DEFAULT_RULES):
+    With ``any_load``, charges, promotions and adjustments of the cycle count
+    whichever load they came in.
+    """
+
+    def __init__(self, wh: Warehouse, as_of: dt.date | str, rules: Rules = DEFAULT_RULES, any_load: bool = False):
+        self.any_load = any_load
         self.periods = Periods.of(as_of)
         self.rules = rules
         self.wh = wh
@@ -200,7 +207,7 @@ class MonthlyInputs:
         self.infra = wh.load("sub_infrastructure", self.periods.prev_month_end)
 
     def fact(self, name: str) -> DataFrame:
-        return self.wh.load(name, self.cycle)
+        return self.wh.table(name) if self.any_load and name in CYCLE_FACTS else self.wh.load(name, self.cycle)
 
     def attributed(self, parts: Iterable[str] = FACT_PARTS) -> DataFrame:
         parts = set(parts)
@@ -266,13 +273,33 @@ def close_components(facts: DataFrame, allocation: DataFrame) -> DataFrame:
     )
 
 
-def monthly_close(wh: Warehouse, as_of: dt.date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def monthly_close(
+    wh: Warehouse, as_of: dt.date | str, rules: Rules = DEFAULT_RULES, any_load: bool = False
+) -> DataFrame:
     """The monthly close report for the month before ``as_of``."""
-    inputs = MonthlyInputs(wh, as_of, rules)
+    inputs = MonthlyInputs(wh, as_of, rules, any_load)
     closed = close_components(inputs.attributed(), inputs.allocation())
     return _dated(closed, inputs.date, (*CLOSE_MEASURES, "revenue"))
 
 
+def monthly_close_restated(
+    wh: Warehouse, published: DataFrame, runs: Iterable[dt.date], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Closes with the rows of their cycle that came in another month's load, beside the published revenue.
+
+    ``published`` holds the closes of ``runs`` as they were reported. A key that
+    only one of them has counts as 0 in the other.
+    """
+    measures = (*CLOSE_MEASURES, "revenue")
+    nothing = F.lit(0).cast("decimal(31,7)")
+    restated = reduce(DataFrame.unionByName, [monthly_close(wh, run, rules, any_load=True) for run in runs])
+    both = restated.withColumn("published_revenue", nothing).unionByName(
+        published.select("date", *KEYS, F.col("revenue").alias("published_revenue")).withColumns({m: nothing for m in measures})
+    )
+    summed = both.groupBy("date", *KEYS).agg(*(report_money(F.sum(m)).alias(m) for m in (*measures, "published_revenue")))
+    return summed.withColumn("difference", report_money(F.col("revenue") - F.col("published_revenue")))
+
+
 def _bill_facts(wh: Warehouse, cycle: str, rules: Rules) -> DataFrame:
     """Usage, promotion and adjustment rows of a cycle, each with one measure.
 

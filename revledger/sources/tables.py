@@ -45,6 +45,11 @@ def _load_key_as_text(schema: StructType) -> StructType:
     )
 
 
+def spread_by_load(df: DataFrame, load_column: str = LOAD_COLUMN, files_per_load: int = 16) -> DataFrame:
+    """Deal rows to writer tasks so that each load ends up in ``files_per_load`` files at most."""
+    return df.repartition(F.col(load_column), F.pmod(F.xxhash64(*df.columns), F.lit(files_per_load)))
+
+
 def write_by_load(df: DataFrame, path: str, files_per_load: int = 16, mode: str = "overwrite") -> None:
     """Store a table partitioned by ``input_time``, one folder per load.
 
@@ -55,7 +60,7 @@ def write_by_load(df: DataFrame, path: str, files_per_load: int = 16, mode: str
     replace only the loads present in ``df``.
     """
     (
-        df.repartition(F.col(LOAD_COLUMN), F.pmod(F.xxhash64(*df.columns), F.lit(files_per_load)))
+        spread_by_load(df, files_per_load=files_per_load)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(LOAD_COLUMN)

@@ -6,7 +6,8 @@ writes a complete new version under ``<root>/v=<n>``; readers take the newest
 version that finished (``_SUCCESS``). A marker under ``<root>/_applied/<key>``
 records which input (a load or a period) a version came from, so a job can
 skip inputs it already applied and resume after a stop. Writing a fresh
-folder per version never overwrites the files a reader may be using.
+folder per version never overwrites the files a reader may be using. Of the
+versions that one run writes, only the last two stay.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ class _Fs:
         names = (s.getPath().getName() for s in self.fs.listStatus(p))
         return [n for n in names if not n.startswith((".", "_")) or n in ("_applied",)]
 
+    def delete(self, *parts: str) -> None:
+        self.fs.delete(self.path(*parts), True)
+
     def touch(self, *parts: str, text: str = "") -> None:
         out = self.fs.create(self.path(*parts), True)
         out.write(bytearray(text.encode("utf-8")))
@@ -59,6 +63,10 @@ class _Fs:
             stream.close()
 
 
+KEPT_VERSIONS = 2
+"""The newest version and the one before it, which a reader may still be using."""
+
+
 class VersionedTable:
     """A table whose every change is a new complete version."""
 
@@ -66,6 +74,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._fs = _Fs(spark, self.root)
+        self._own: list[int] = []
 
     def _versions(self) -> list[int]:
         found = []
@@ -90,11 +99,17 @@ class VersionedTable:
         return set(self._fs.children("_applied"))
 
     def write(self, df: DataFrame, applied_key: str | None = None) -> int:
-        """Write ``df`` as the next version and record ``applied_key``."""
+        """Write ``df`` as the next version and record ``applied_key``.
+
+        Older versions written through this object are removed.
+        """
         v = (self.current_version() or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v={v:08d}")
         if applied_key is not None:
             self._fs.touch("_applied", applied_key, text=str(v))
+        self._own.append(v)
+        while len(self._own) > KEPT_VERSIONS:
+            self._fs.delete(f"v={self._own.pop(0):08d}")
         return v
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revledger.sources.tables import Warehouse
+from revledger.sources.tables import Warehouse, spread_by_load
 from revledger.streaming.sources import is_dir
 
 
@@ -34,7 +34,7 @@ class DedupSink:
             )
             same = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(written[c]) for c in batch.columns])
             rows = rows.join(written, same, "left_anti")
-        rows.write.mode("append").partitionBy("input_time").parquet(self.target)
+        spread_by_load(rows).write.mode("append").partitionBy("input_time").parquet(self.target)
 
 
 def usage_stream_dedup(wh: Warehouse, target: str, checkpoint: str) -> DataFrame:

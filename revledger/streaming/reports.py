@@ -13,6 +13,8 @@ from revledger.sources.tables import Warehouse
 from revledger.sources.versioned import PartitionedTable
 from revledger.streaming.sources import ContributionSink
 
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+"""Folder name that Spark gives to rows without a date."""
 REPORT_KEYS = ("date", "province_code", "product_code")
 REPORT_SCHEMA = StructType(
     [
@@ -30,6 +32,19 @@ def run_stream(query_builder, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def upserted(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+    """Bring a report table, kept by date, up to date with ``rows`` and return it.
+
+    Only dates with a new or changed row are written, each as a whole, so the
+    table has one row for each key however often this is repeated.
+    """
+    changed = [r["date"] for r in rows.subtract(table.read(rows.schema)).select("date").distinct().collect()]
+    if changed:
+        within = F.col("date").isin([d for d in changed if d]) | (F.col("date").isNull() & F.lit(None in changed))
+        table.write_periods([d.isoformat() if d else NO_DATE for d in changed], rows.where(within))
+    return table.read(rows.schema)
+
+
 def sale_revenue_streaming(
     wh: Warehouse, target: str, checkpoint: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -41,7 +56,8 @@ def sale_revenue_streaming(
     join as one row per task, and add their net amounts to the (date,
     province, product) rows of the report. Late lines simply add to their
     transaction date's row. Progress lives in ``checkpoint``; a batch applied
-    once is never applied again.
+    once is never applied again. Each batch's amounts are stored beside the
+    report table ``target``, whose changed dates are then written anew.
     """
     spark = wh.spark
     lines = wh.stream("rp_daily_revenue")
@@ -53,13 +69,13 @@ def sale_revenue_streaming(
         rows = sale.sale_revenue_by_load(batch, shops.join(loads, "input_time", "left_semi"), catalog, rules)
         return rows.select(*REPORT_KEYS, report_money(F.col("revenue")).alias("revenue"))
 
-    sink = ContributionSink(PartitionedTable(spark, target, "batch"), contribute)
+    sink = ContributionSink(PartitionedTable(spark, f"{target}_batches", "batch"), contribute)
     run_stream(lines.writeStream.foreachBatch(sink), checkpoint)
-    return sink.totals(REPORT_SCHEMA, REPORT_KEYS)
+    return upserted(PartitionedTable(spark, target, "date"), sink.totals(REPORT_SCHEMA, REPORT_KEYS))
 
 
 def usage_revenue_streaming(
-    wh: Warehouse, target: str, checkpoint: str, rules: Rules = DEFAULT_RULES, newest_complete: bool = True
+    wh: Warehouse, target: str, checkpoint: str, rules: Rules = DEFAULT_RULES, newest_complete: bool = False
 ) -> DataFrame:
     """Daily service revenue per load, kept current as usage files arrive.
 
@@ -68,7 +84,8 @@ def usage_revenue_streaming(
     run that reads ``d``, are reduced per subscriber or contract before those
     joins, and add their amounts to the (date, province, product) rows of the
     report. Loads arrive in order, so a load is complete once a later one has
-    begun. Whether the newest is complete only the caller can know: without
+    begun, and its rows are then written to the report table ``target``. Whether
+    the newest is complete only the caller can know: without
     ``newest_complete`` its rows are held back until the next load begins.
     """
     spark = wh.spark
@@ -85,10 +102,10 @@ def usage_revenue_streaming(
             rules,
         )
 
-    sink = ContributionSink(PartitionedTable(spark, target, "batch"), contribute)
+    sink = ContributionSink(PartitionedTable(spark, f"{target}_batches", "batch"), contribute)
     run_stream(usage.writeStream.foreachBatch(sink), checkpoint)
     rows = sink.totals(REPORT_SCHEMA, REPORT_KEYS)
-    if newest_complete:
-        return rows
-    newest = rows.select(F.max("date").alias("newest"))
-    return rows.join(newest, F.col("date") == F.col("newest"), "left_anti")
+    if not newest_complete:
+        newest = rows.agg(F.max("date")).first()[0]
+        rows = rows.where(F.col("date") < F.lit(newest))
+    return upserted(PartitionedTable(spark, target, "date"), rows)

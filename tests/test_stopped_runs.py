@@ -47,9 +47,10 @@ def test_a_replayed_batch_counts_once(spark, tmp_path):
 
 
 def test_money_at_the_edges(spark):
-    texts = spark.createDataFrame([("1234567890123456.5",), ("12.5\n",), ("-3.1234567",), ("1.1000000",), ("1" * 17,)], "m string")
+    texts = spark.createDataFrame([("1234567890123456.5",), ("12.5\n",), ("-3.1234567",), ("1.1000000",), ("9" * 14,), ("1" * 15,)], "m string")
     bad = [r[0] for r in texts.select(bad_money("m")).collect()]
-    assert bad == [False, True, True, False, True]
+    # Ingested money has 14 whole digits, less than the reports can sum.
+    assert bad == [True, True, True, False, False, True]
     assert [str(r[0]) for r in texts.limit(2).select(money("m")).collect()] == ["1234567890123456.500000", "None"]
 
 

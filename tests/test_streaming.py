@@ -1,13 +1,16 @@
 """Streams over loads arriving as files: restarts neither lose nor double count."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from revledger.plans import analysis, sale
 from revledger.sources.tables import Warehouse
+from revledger.streaming.alerts import spend_limit_alerts
 from revledger.streaming.dedup import usage_stream_dedup
 from revledger.streaming.reports import sale_revenue_streaming, usage_revenue_streaming
 
@@ -44,7 +47,8 @@ def test_sale_stream_matches_batch_after_restart(spark, odd):
     sale_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck")
     _arrive(spark, lines.where(F.col("input_time") >= "20240301"), root, "rp_daily_revenue", "b")
     got = sale_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck").collect()
-    again = sale_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck").collect()
+    sale_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck")
+    again = spark.read.parquet(f"{out}/report").select("date", "province_code", "product_code", "revenue").collect()
     expected = sale.sale_revenue_merged(Warehouse(spark, odd)).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
     assert_same_rows([tuple(r) for r in again], [tuple(r) for r in expected])
@@ -57,12 +61,16 @@ def test_usage_stream_matches_backfill_after_restart(spark, odd):
     # A load split across two files still adds up.
     _arrive(spark, usage.where(F.col("input_time") < "20240215"), root, "sub_usage_charge", "a")
     _arrive(spark, usage.where((F.col("input_time") == "20240215") & (F.col("sub_id") % 2 == 0)), root, "sub_usage_charge", "b")
-    usage_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck")
+    half = usage_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck").collect()
+    expected = [tuple(r) for r in analysis.daily_service_revenue_span(Warehouse(spark, odd)).collect()]
+    # Half of a load has arrived, so the report table has no row of it yet.
+    before = [r for r in expected if r[0] < dt.date(2024, 2, 15)]
+    assert_same_rows([tuple(r) for r in half], before)
     _arrive(spark, usage.where((F.col("input_time") == "20240215") & (F.col("sub_id") % 2 == 1)), root, "sub_usage_charge", "c")
     _arrive(spark, usage.where(F.col("input_time") > "20240215"), root, "sub_usage_charge", "d")
-    got = usage_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck").collect()
-    expected = analysis.daily_service_revenue_span(Warehouse(spark, odd)).collect()
-    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+    usage_revenue_streaming(Warehouse(spark, root), f"{out}/report", f"{out}/ck", newest_complete=True)
+    table = spark.read.parquet(f"{out}/report").select("date", "province_code", "product_code", "revenue")
+    assert_same_rows([tuple(r) for r in table.collect()], expected)
 
 
 def test_dedup_stream_writes_each_distinct_row_once(spark, odd):
@@ -79,3 +87,27 @@ def test_dedup_stream_writes_each_distinct_row_once(spark, odd):
     assert clean.count() == clean.distinct().count()
     distinct = {r[0]: r[1] for r in usage.distinct().groupBy("input_time").count().collect()}
     assert {k: v[1] for k, v in report.items()} == distinct
+
+
+def test_alerts_are_written_once_when_their_load_is_complete(spark):
+    root, out = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="alerts-")
+    os.makedirs(os.path.join(root, "sub_usage_charge.parquet"))
+
+    def arrive(tag, *rows):
+        charges = "bill_cycle string, sub_id long, input_time string, dom_charge string, ser_charge string, int_charge string"
+        _arrive(spark, spark.createDataFrame([("20240301", *r) for r in rows], charges), root, "sub_usage_charge", tag)
+
+    def alerts(**options):
+        found = spend_limit_alerts(Warehouse(spark, root), f"{out}/alerts", f"{out}/ck", limit=Decimal(100), **options)
+        return sorted((r.sub_id, r.alert_load, int(r.total)) for r in found.collect())
+
+    arrive("a", (1, "20240302", "60", "30", None), (2, "20240302", "101", "n/a", "0"), (3, "20240302", "100", None, None))
+    assert alerts() == []
+    # The first load is complete now. The second, of which a part is here, is not.
+    arrive("b", (1, "20240303", "20", None, None))
+    assert alerts() == [(2, "20240302", 101)]
+    # The rest of it takes the first subscriber's total to 105, and the second one's back below the limit.
+    arrive("c", (1, "20240303", "-5", None, None), (2, "20240303", "-50", None, None), (2, "20240304", "80", None, None))
+    expected = [(1, "20240303", 105), (2, "20240302", 101)]
+    assert alerts() == expected
+    assert alerts(newest_complete=True) == expected

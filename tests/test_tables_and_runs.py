@@ -196,3 +196,57 @@ def test_dimension_merge_keeps_one_record_for_a_null_key(spark):
         key=repr,
     )
     assert got == sorted([(None, 11, "Q002", "20240302"), (3, 12, "Q003", "20240302")], key=repr)
+
+
+def test_a_run_leaves_two_versions_of_a_dimension(spark, odd):
+    target = tempfile.mkdtemp(prefix="dimension-")
+    dimensions.contract_dimension_upsert(Warehouse(spark, odd), target)
+    table = VersionedTable(spark, target)
+    assert len(table.applied()) > 2 and len(table._versions()) == 2
+    assert table.current_version() == len(table.applied())
+
+
+def test_only_changed_sale_loads_are_computed_again(spark, monkeypatch):
+    from warehouse import make_warehouse
+
+    columns = (
+        "sale_trans_status accounting_code shop_id sale_trans_date amount discount_amount discount_amount_tax vat_amount "
+        "price_vat input_time"
+    )
+
+    def line(amount, load, shop=1):
+        return ("3", "41.01.01", shop, load, amount, "0", "0", "0", "0", load)
+
+    def warehouse(lines, province="Q001"):
+        shops = [(1, province, load) for load in ("20240301", "20240302", "20240303")]
+        return Warehouse(
+            spark,
+            make_warehouse(
+                spark,
+                {
+                    "rp_daily_revenue": (columns, lines),
+                    "shop": ("shop_id province input_time", shops),
+                    "product_catalog": ("product_code product_name accounting_code", [("03", "Cards", "41.01.01")]),
+                },
+            ),
+        )
+
+    computed, by_load = [], sale.sale_revenue_by_load
+
+    def watched(lines, *rest):
+        computed.append(sorted(r[0] for r in lines.select("input_time").distinct().collect()))
+        return by_load(lines, *rest)
+
+    monkeypatch.setattr(sale, "sale_revenue_by_load", watched)
+    target = tempfile.mkdtemp(prefix="merged-") + "/table"
+
+    def merged(wh):
+        computed.clear()
+        rows = backfill.sale_revenue_merged_table(wh, target).collect()
+        return {r["date"].day: int(r["revenue"]) for r in rows}, [c for c in computed if c]
+
+    first = [line("10", "20240301"), line("20", "20240302"), line("20", "20240302"), line("7", "20240303")]
+    assert merged(warehouse(first)) == ({1: 10, 2: 40, 3: 7}, [["20240301", "20240302", "20240303"]])
+    assert merged(warehouse(first)) == ({1: 10, 2: 40, 3: 7}, [])
+    # One load is corrected and one is gone; the other isn't computed again.
+    assert merged(warehouse([line("10", "20240301"), line("25", "20240302")])) == ({1: 10, 2: 25}, [["20240302"]])
