@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-CHUNK = 100_000
+CHUNK = 16_384
 """Shingles whose permutation ranks are held at once."""
 EMPTY = np.iinfo(np.uint64).max
 
