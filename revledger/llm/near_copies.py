@@ -31,7 +31,6 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from revledger.llm.minhash import band_keys, content_key, shingles, signatures
 from revledger.llm.tables import send_short_batches, unused_name, written
-from revledger.operators.graph import connected_components
 
 BANDS = 30
 BAND_ROWS = 5
@@ -109,10 +108,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """``node, component`` of every linked node; the component is its smallest node."""
-    edges = links.select(F.col("a").alias("left"), F.col("b").alias("right"))
-    edges = edges.unionByName(links.select(F.col("b").alias("left"), F.col("b").alias("right")))
-    return connected_components(edges).select(F.col("left").alias("node"), "component")
+    """``node, component`` of every node that links ``a, b`` lead to a smaller one.
+
+    The component is the smallest node that can be reached; for that node itself
+    there is no row. Every link points from its larger to its smaller node. Each
+    round first moves a link's target to the smallest node that the target points
+    to, then ties a node's targets to the smallest of them. Neither adds links,
+    and they end as one star around the smallest node of each component.
+    """
+    links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).where("node != component")
+    before = None
+    while True:
+        of_target = links.groupBy(F.col("node").alias("component")).agg(F.min("component").alias("next"))
+        links = links.join(of_target, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
+        smallest = links.groupBy("node").agg(F.min("component").alias("next"))
+        others = links.join(smallest, "node").where("component != next").select(F.col("component").alias("node"), F.col("next").alias("component"))
+        links = written(smallest.withColumnRenamed("next", "component").unionByName(others), "components")
+        hashes = F.xxhash64("node", "component").cast("decimal(20,0)")
+        state = links.agg(F.count(F.lit(1)), F.sum(hashes)).first()
+        if state == before:
+            return links
+        before = state
 
 
 def _links_by_rare_shingles(sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -170,7 +186,7 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     sets = written(_shingle_sets(documents, nodes, words), "shingle-sets")
     links = written(_confirmed(pairs, sets, percent), "links")
-    components = written(_components(links), "components")
+    components = _components(links)
 
     labelled = (
         crowded.where("n > 2").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -180,7 +196,7 @@ def near_copy_groups(documents: DataFrame, words: int = 5, percent: int = 80) ->
     open_sets = written(sets.join(open_nodes, "node", "left_semi"), "open-sets")
     more = written(_links_by_rare_shingles(open_sets, components, percent), "more-links")
     if not more.isEmpty():
-        components = written(_components(links.unionByName(more)), "components")
+        components = _components(components.toDF("a", "b").unionByName(more))
 
     of_content = classes.select("content", "node").join(components, "node", "left")
     of_content = of_content.select("content", F.coalesce("component", "node").alias("component"))

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from revledger.llm.exact_copies import copy_groups, drop_copies
-from revledger.llm.near_copies import drop_near_copies, near_copy_groups
+from revledger.llm.near_copies import _components, drop_near_copies, near_copy_groups
 
 SCHEMA = "doc_id long, text string, hash string, n long, row string"
 
@@ -99,3 +99,14 @@ def test_exact_copies_equal_brute_force(spark):
     assert kept.columns == ["doc_id", "text", "hash", "n", "row"]
     assert sorted(re.sub(r"[\x20\x09-\x0D]", "", r.text or "") for r in kept.collect()) == sorted(groups)
     assert copy_groups(frame(spark, [])).count() == drop_copies(frame(spark, [])).count() == 0
+
+
+def test_links_lead_to_the_smallest_node(spark):
+    """A shuffled chain, a loop, a star around its largest node, repeated links and a link to itself."""
+    chain = list(range(100, 160))
+    random.Random(4).shuffle(chain)
+    links = [*zip(chain, chain[1:]), (1, 2), (2, 3), (3, 1), *((99, n) for n in range(60, 99)), (2, 1), (2, 1), (7, 7)]
+    found = _components(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()
+    expected = {n: 100 for n in range(101, 160)} | {2: 1, 3: 1} | {n: 60 for n in range(61, 100)}
+    assert sorted(map(tuple, found)) == sorted(expected.items())
+    assert _components(spark.createDataFrame([], "a long, b long")).isEmpty()
