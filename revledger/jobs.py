@@ -24,6 +24,7 @@ from revledger.plans import (
     behaviour,
     changes,
     churn,
+    close_estimate,
     daily,
     dimensions,
     export,
@@ -43,6 +44,8 @@ from revledger.sources.tables import Warehouse
 
 AS_OF = dt.date(2024, 3, 15)
 """Default run date of the reports."""
+ESTIMATE_DATE = dt.date(2024, 3, 25)
+"""Day on which the running month's close is estimated."""
 DAILY_LOAD = "20240314"
 MONTHLY_LOAD = "20240201"
 
@@ -549,6 +552,11 @@ def monthly_close_restated(spark: SparkSession, root: str) -> DataFrame:
     return monthly.monthly_close_restated(_wh(spark, root), monthly_close_backfill(spark, root), runs)
 
 
+def monthly_close_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """The running month's closed revenue by province and product, estimated before the month has ended."""
+    return close_estimate.monthly_close_estimate(_wh(spark, root), ESTIMATE_DATE)
+
+
 def collection_staff_receivables(spark: SparkSession, root: str) -> DataFrame:
     """What each collection staff member has to collect for a cycle, and what nobody or several collect."""
     return statements.collection_staff_receivables(_wh(spark, root), MONTHLY_LOAD)
