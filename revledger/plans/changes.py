@@ -19,7 +19,8 @@ def change_log(rows: DataFrame, table_name: str, id_column: str) -> DataFrame:
     row a load.
     """
     loads = sorted(r[0] for r in rows.select(LOAD_COLUMN).distinct().collect())
-    numbers = rows.sparkSession.createDataFrame(list(enumerate(loads)), f"number int, {LOAD_COLUMN} string")
+    # Without the hint, Spark takes this list for large and broadcasts the table, whose files are far smaller than its rows.
+    numbers = F.broadcast(rows.sparkSession.createDataFrame(list(enumerate(loads)), f"number int, {LOAD_COLUMN} string"))
     values = [c for c in rows.columns if c != LOAD_COLUMN]
     over = Window.partitionBy("record_id").orderBy("number")
     followed = (

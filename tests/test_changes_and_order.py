@@ -1,6 +1,7 @@
 """The log of changes rebuilds its table, and ordered reports come out in order."""
 
 import os
+import re
 
 import pytest
 
@@ -47,6 +48,14 @@ def test_any_load_can_be_rebuilt_from_the_log(spark, sf001, tmp_path, table, id_
         assert rebuilt.select(*rows.columns).exceptAll(kept).isEmpty()
 
 
+def test_change_log_sends_the_list_of_loads_not_the_table(spark):
+    rows = [(1, "Q001", "a", "20240301"), (1, "Q002", "a", "20240302")]
+    wh = Warehouse(spark, make_warehouse(spark, {"shop": ("shop_id province name input_time", rows)}))
+    log = change_log(wh.table("shop"), "shop", "shop_id")
+    joins = re.findall(r"\w+Join .*", log._jdf.queryExecution().executedPlan().toString())
+    assert joins and all(j.startswith("BroadcastHashJoin") and "BuildRight" in j for j in joins), joins
+
+
 def test_reports_come_in_province_order(spark):
     rows = [("Q002", "01"), (None, "02"), ("Q001", None), ("Q002", None), (None, None), ("Q001", "02")]
     report = spark.createDataFrame(rows, "province_code string, product_code string").repartition(4)
