op6_nearest_vectors: find candidates and their scores with less work

Symptom: The nearest vectors took 1756 CPU seconds per GB of input, 1552 of them in Python.
Evidence: Two thirds of a task's time went to trying every prefix length from 64 down and to sorting each query's candidates, the rest to copying their vectors for every query.
Fix: The prefix length is found by halving, candidates are marked instead of sorted, and one matrix product for 128 queries finds the few rows that need an exact score.
Effect: at 0.6 GB of input CPU 246 -> 175 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9973 -> 1833 s, shuffle 3.56 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 244 -> 35 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 193 -> 158 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,11 +2,10 @@
 
 Vectors are dealt at random into shards. For each shard a task hashes every
 vector to a long bit string per tree (the sides of random hyperplanes on which
-it lies) and sorts each tree's strings. A query descends to its longest prefix
-match in every tree, then all trees ascend together, one bit at a time, until
-the rows that share the prefix are enough; their exact inner products with the
-query decide. Queries come in blocks, so a task holds one shard and one block
-whatever the size of the table.
+it lies) and sorts each tree's strings. A query gathers the rows that share its
+first bits in any tree, as many bits in all trees as leave enough rows; their
+exact inner products with the query decide. Queries come in blocks, so a task
+holds one shard and one block whatever the size of the table.
 
 For inner products of vectors of any length, each vector gets one more
 component that brings all to the same length; queries get a zero there.
@@ -14,6 +13,8 @@ component that brings all to the same length; queries get a zero there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 BITS = 64
 SHARD_ROWS = 20_000
 BLOCK_QUERIES = 5_000
+GROUP_QUERIES = 128
+"""Queries whose candidates are compared in one matrix product."""
 
 
 class Forest:
@@ -39,26 +42,55 @@ class Forest:
         bits = np.uint64(1) << np.arange(BITS, dtype=np.uint64)[::-1]
         return np.array([((vectors @ p > 0) * bits).sum(1, dtype=np.uint64) for p in self.planes])
 
-    def candidates(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
-        """For each query, the rows under the longest common depth that has ``wanted`` of them, counted in every tree."""
+    def _sharing(self, codes: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the rows that share each query's first ``depth`` bits begin and end in every tree's order."""
+        below = (np.uint64(1) << (BITS - depth).astype(np.uint64)) - np.uint64(1)
+        first = codes & ~below
+        starts = np.array([np.searchsorted(t, f, "left") for t, f in zip(self.codes, first, strict=True)])
+        ends = np.array([np.searchsorted(t, f, "right") for t, f in zip(self.codes, first | below, strict=True)])
+        return starts, ends
+
+    def candidates(self, queries: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows under each query's longest common depth that has ``wanted`` of them, counted in every tree.
+
+        Comes in groups of queries that hash alike: their places in ``queries``,
+        and for each of them whether it gathers a row.
+        """
         codes = self._codes(np.column_stack([queries, np.zeros(len(queries))]))
-        low = np.zeros(codes.shape, np.int64)
-        high = np.full(codes.shape, self.codes.shape[1], np.int64)
-        waiting = np.arange(len(queries))
-        for depth in range(BITS, 0, -1):
-            if not len(waiting):
-                break
-            below = np.uint64((1 << (BITS - depth)) - 1)
-            first = codes[:, waiting] & ~below
-            starts = np.array([np.searchsorted(t, f, "left") for t, f in zip(self.codes, first, strict=True)])
-            ends = np.array([np.searchsorted(t, f | below, "right") for t, f in zip(self.codes, first, strict=True)])
+        # A longer prefix never has more rows, so the depth is found by halving; depth 0 has all rows.
+        depth, most = np.zeros(len(queries), np.int64), np.full(len(queries), BITS)
+        while (depth < most).any():
+            middle = (depth + most + 1) // 2
+            starts, ends = self._sharing(codes, middle)
             enough = (ends - starts).sum(0) >= wanted
-            low[:, waiting[enough]], high[:, waiting[enough]] = starts[:, enough], ends[:, enough]
-            waiting = waiting[~enough]
-        return [
-            np.unique(np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, q], high[:, q], strict=True)]))
-            for q in range(len(queries))
-        ]
+            depth, most = np.where(enough, middle, depth), np.where(enough, most, np.maximum(middle - 1, depth))
+        starts, ends = self._sharing(codes, depth)
+        for group in _groups(np.argsort(codes[0], kind="stable")):
+            held = np.zeros((len(group), self.codes.shape[1]), bool)
+            for row, q in zip(held, group, strict=True):
+                row[np.concatenate([o[a:b] for o, a, b in zip(self.order, starts[:, q], ends[:, q], strict=True)])] = True
+            yield group, held
+
+
+def _groups(places: np.ndarray) -> list[np.ndarray]:
+    return [places[i : i + GROUP_QUERIES] for i in range(0, len(places), GROUP_QUERIES)]
+
+
+def _likely(vectors: np.ndarray, queries: np.ndarray, held: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """For each query, the rows it holds that can be among its ``count`` nearest.
+
+    One matrix product serves all queries. It rounds otherwise than the final
+    scores, so rows within twice the largest rounding error of the last place stay.
+    """
+    rows = np.flatnonzero(held.any(0))
+    near = vectors[rows]
+    score = np.where(held[:, rows], queries @ near.T, -np.inf)
+    last = max(len(rows) - count, 0)
+    edge = np.partition(score, last, axis=1)[:, last]
+    largest = np.abs(queries).max(1) * np.abs(near).max()
+    error = 2 * near.shape[1] ** 2 * np.finfo(float).eps * largest + np.finfo(float).tiny
+    for own, mine, least in zip(held[:, rows], score, edge - 2 * error, strict=True):
+        yield rows[own & ~(mine < least)]
 
 
 def _usable(vector: Column) -> Column:
@@ -114,14 +146,13 @@ def nearest(
             gathered = int(wanted * len(distinct)) + k + 1
             # Every tree may gather the same rows, the query's own first. Where they could be too few, all are compared.
             if gathered < trees * (k + 1):
-                held = [np.arange(len(distinct))] * len(asked_ids)
+                held = ((g, np.ones((len(g), len(distinct)), bool)) for g in _groups(np.arange(len(asked_ids))))
             else:
                 held = Forest(distinct, trees).candidates(asked_vectors, gathered)
-            for query, vector, rows_ in zip(asked_ids, asked_vectors, held, strict=True):
-                score = np.einsum("ij,j->i", distinct[rows_], vector)
-                if len(rows_) > 4 * k:
-                    edge = np.partition(score, len(score) - k - 1)[len(score) - k - 1]
-                    rows_, score = rows_[score >= edge], score[score >= edge]
+            likely = ((q, rows_) for g, own in held for q, rows_ in zip(g, _likely(distinct, asked_vectors[g], own, k + 1), strict=True))
+            for q, rows_ in likely:
+                query = asked_ids[q]
+                score = np.einsum("ij,j->i", distinct[rows_], asked_vectors[q])
                 best = np.lexsort((ids[by_vector[starts[rows_]]], -score))[: k + 1]
                 own = [ids[by_vector[starts[r] : min(starts[r] + k + 1, starts[r + 1])]] for r in rows_[best]]
                 near_ids, near = np.concatenate(own), np.repeat(score[best], [len(o) for o in own])

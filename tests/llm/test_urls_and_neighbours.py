@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from revledger.llm import url_filter
-from revledger.llm.neighbours import nearest
+from revledger.llm.neighbours import BITS, GROUP_QUERIES, Forest, nearest
 from revledger.llm.url_filter import host_reputation, judged_pages
 
 
@@ -77,6 +77,37 @@ def test_few_vectors_find_all_their_neighbours(spark, n):
         assert own == [i for i in np.lexsort((np.arange(n), -exact[q])) if i != q][:20]
 
 
+@pytest.mark.parametrize("wanted", [90, 400, 5000])
+def test_candidates_come_in_groups_and_share_the_longest_prefix(wanted):
+    draw = np.random.default_rng(8)
+    vectors, queries = draw.standard_normal((600, 8)), draw.standard_normal((GROUP_QUERIES + 30, 8))
+    forest = Forest(vectors, trees=4)
+    groups = list(forest.candidates(queries, wanted))
+    assert [len(places) for places, _ in groups] == [GROUP_QUERIES, 30]
+    assert sorted(np.concatenate([places for places, _ in groups])) == list(range(len(queries)))
+    codes = forest._codes(np.column_stack([queries, np.zeros(len(queries))]))
+    for q, held in ((q, own) for places, rows in groups for q, own in zip(places, rows, strict=True)):
+        for depth in range(BITS, 0, -1):
+            rest = np.uint64(BITS - depth)
+            shared = forest.codes >> rest == codes[:, q : q + 1] >> rest
+            if shared.sum() >= wanted:
+                break
+        else:
+            shared = np.ones_like(shared)
+        expected = {r for order, same in zip(forest.order, shared, strict=True) for r in order[same]}
+        assert set(np.flatnonzero(held)) == expected
+
+
+def test_vectors_of_one_direction_are_ranked_exactly(spark):
+    # Inner products here differ in their last digits only, so a rough score can't rank them.
+    base = np.random.default_rng(2).standard_normal(16)
+    vectors = [base * (1 + i * 1e-15) for i in range(300)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = sorted(nearest(table, table.where("vec_id = 0")).collect(), key=lambda r: r.rank)
+    exact = np.einsum("ij,j->i", np.array(vectors), vectors[0])
+    assert [r.vec_id for r in got] == [i for i in np.lexsort((np.arange(300), -exact)) if i != 0][:20]
+
+
 def test_registered_domains_by_suffix_rules(spark):
     expected = {
         "shop.bad.com.mx": ("bad.com.mx", "com.mx"),
