snapshot_change_log: follow versions of records, not rows of loads

Symptom: The job shuffled 66 MB for tables of less than 2 MB and took 1250 CPU seconds per GB of input.
Evidence: Every record of every load went through one shuffle to drop copies and two more into a window, though few records differ from one load to the next.
Fix: Equal values of a record are first brought together with the loads that hold them, before the shuffle where possible; the window then compares unbroken spans of loads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 397 -> 277 s, shuffle 1.01 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.01 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 35 MB; at 6 GB of input CPU 1178 -> 487 s, shuffle 7.66 -> 0.21 GB, spill 0.00 -> 0.37 GB, read 0.11 -> 0.07 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 738 -> 38 MB; with hot keys, at 1 GB of input CPU 462 -> 362 s, shuffle 1.03 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.02 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 252 -> 109 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revledger.sources.tables import LOAD_COLUMN
@@ -15,39 +15,53 @@ def change_log(rows: DataFrame, table_name: str, id_column: str) -> DataFrame:
 
     Has :data:`LOG_COLUMNS` and ``record``, the record's values from then on
     (null once it is removed). The copies of a record within a load count as
-    one. Every record is followed over its loads in a window of its own, of one
-    row a load.
+    one. Most records stay as they are from load to load, so the table is first
+    reduced to one row for each record's values, with the loads that hold them.
+    Only their unbroken spans of loads are then followed in a window.
     """
     loads = sorted(r[0] for r in rows.select(LOAD_COLUMN).distinct().collect())
     # Without the hint, Spark takes this list for large and broadcasts the table, whose files are far smaller than its rows.
     numbers = F.broadcast(rows.sparkSession.createDataFrame(list(enumerate(loads)), f"number int, {LOAD_COLUMN} string"))
     values = [c for c in rows.columns if c != LOAD_COLUMN]
-    over = Window.partitionBy("record_id").orderBy("number")
+    held = rows.join(numbers, LOAD_COLUMN).groupBy(*values).agg(F.collect_set("number").alias("held"))
+    first = F.array_sort(F.array_except("held", F.transform("held", lambda n: n + 1)))
+    last = F.array_sort(F.array_except("held", F.transform("held", lambda n: n - 1)))
+    spans = held.select(
+        F.col(id_column).alias("record_id"),
+        F.struct(*values).alias("record"),
+        F.inline(F.arrays_zip(first.alias("first"), last.alias("last"))),
+    )
+    over = Window.partitionBy("record_id").orderBy("first", "last")
+    # Should copies within a load differ, the values that came first stay until their span ends.
+    taken = F.max("last").over(over.rowsBetween(Window.unboundedPreceding, -1))
     followed = (
-        rows.dropDuplicates([id_column, LOAD_COLUMN])
-        .join(numbers, LOAD_COLUMN)
-        .select("number", F.col(id_column).alias("record_id"), F.struct(*values).alias("record"))
-        .withColumn("before", F.when(F.lag("number").over(over) == F.col("number") - 1, F.lag("record").over(over)))
-        .withColumn("stays", F.coalesce(F.lead("number").over(over) == F.col("number") + 1, F.col("number") == len(loads) - 1))
+        spans.withColumn("begin", F.greatest("first", taken + 1))
+        .where(F.col("begin") <= F.col("last"))
+        .withColumn("before", F.when(F.lag("last").over(over) == F.col("begin") - 1, F.lag("record").over(over)))
+        .withColumn("stays", F.coalesce(F.lead("begin").over(over) == F.col("last") + 1, F.col("last") == len(loads) - 1))
     )
     differing = F.array_compact(
         F.array(*(F.when(~F.col(f"record.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(values)))
     )
     none = F.array().cast("array<string>")
-    here = F.when(F.col("before").isNull(), F.struct(F.lit("added").alias("change"), none.alias("changed_columns"))).when(
-        F.size(differing) > 0, F.struct(F.lit("changed").alias("change"), differing.alias("changed_columns"))
-    )
-    changes = followed.select("record_id", "number", here.alias("what"), "record").where(F.col("what").isNotNull())
-    removed = followed.where(~F.col("stays")).select(
-        "record_id",
-        (F.col("number") + 1).alias("number"),
-        F.struct(F.lit("removed").alias("change"), none.alias("changed_columns")).alias("what"),
-        F.lit(None).cast(followed.schema["record"].dataType).alias("record"),
+
+    def entry(number: Column, change: Column, changed_columns: Column, record: Column) -> Column:
+        return F.struct(
+            number.alias("number"), change.alias("change"), changed_columns.alias("changed_columns"), record.alias("record")
+        )
+
+    added = F.col("before").isNull()
+    here = entry(
+        F.col("begin"),
+        F.when(added, "added").otherwise("changed"),
+        F.when(added, none).otherwise(differing),
+        F.col("record"),
     )
+    gone = entry(F.col("last") + 1, F.lit("removed"), none, F.lit(None).cast(followed.schema["record"].dataType))
     return (
-        changes.unionByName(removed)
+        followed.select("record_id", F.inline(F.when(F.col("stays"), F.array(here)).otherwise(F.array(here, gone))))
         .join(numbers, "number")
-        .select(F.lit(table_name).alias("table_name"), "record_id", LOAD_COLUMN, "what.*", "record")
+        .select(F.lit(table_name).alias("table_name"), "record_id", LOAD_COLUMN, "change", "changed_columns", "record")
     )
 
 

@@ -48,6 +48,30 @@ def test_any_load_can_be_rebuilt_from_the_log(spark, sf001, tmp_path, table, id_
         assert rebuilt.select(*rows.columns).exceptAll(kept).isEmpty()
 
 
+def test_change_log_with_differing_copies_and_null_ids(spark):
+    rows = [
+        # One load holds two versions of a record; either may count, but only one.
+        (1, "Q001", "a", "20240301"), (1, "Q001", "a", "20240302"), (1, "Q002", "b", "20240302"), (1, "Q002", "b", "20240303"),
+        (None, "Q003", None, "20240301"), (None, "Q003", None, "20240302"), (None, None, None, "20240303"),
+    ]
+    wh = Warehouse(spark, make_warehouse(spark, {"shop": ("shop_id province name input_time", rows)}))
+    table = wh.table("shop")
+    log = change_log(table, "shop", "shop_id").cache()
+    got = [(r.record_id, r.input_time[-1], r.change, r.changed_columns) for r in log.collect()]
+    assert [r for r in got if r[0] is None] == [(None, "1", "added", []), (None, "3", "changed", ["province"])]
+    assert [r[2] for r in sorted(r for r in got if r[0] == 1)] == ["added", "changed"]
+    for load in ("20240301", "20240302", "20240303"):
+        rebuilt = [tuple(r) for r in load_from_log(log, load).select(*table.columns).collect()]
+        assert len(rebuilt) == 2 and set(rebuilt) <= set(rows)
+
+
+def test_change_log_moves_records_once_for_each_version(spark, sf001):
+    log = change_log(Warehouse(spark, sf001).table("shop"), "shop", "shop_id")
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    # Equal values are brought together, then the versions of a record. No row of a single load is sent on.
+    assert len(re.findall("Exchange hashpartitioning", plan)) == 2, plan
+
+
 def test_change_log_sends_the_list_of_loads_not_the_table(spark):
     rows = [(1, "Q001", "a", "20240301"), (1, "Q002", "a", "20240302")]
     wh = Warehouse(spark, make_warehouse(spark, {"shop": ("shop_id province name input_time", rows)}))
