@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -45,9 +45,14 @@ def _load_key_as_text(schema: StructType) -> StructType:
     )
 
 
+def file_of_load(columns: Iterable[str], files_per_load: int = 16) -> Column:
+    """Which of its load's files a row goes to; equal rows go to the same one."""
+    return F.pmod(F.xxhash64(*columns), F.lit(files_per_load))
+
+
 def spread_by_load(df: DataFrame, load_column: str = LOAD_COLUMN, files_per_load: int = 16) -> DataFrame:
     """Deal rows to writer tasks so that each load ends up in ``files_per_load`` files at most."""
-    return df.repartition(F.col(load_column), F.pmod(F.xxhash64(*df.columns), F.lit(files_per_load)))
+    return df.repartition(F.col(load_column), file_of_load(df.columns, files_per_load))
 
 
 def write_by_load(df: DataFrame, path: str, files_per_load: int = 16, mode: str = "overwrite") -> None:

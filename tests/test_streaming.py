@@ -6,10 +6,12 @@ import shutil
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from revledger.plans import analysis, sale
-from revledger.sources.tables import Warehouse
+from revledger.sources.tables import Warehouse, spread_by_load
+from revledger.streaming import dedup
 from revledger.streaming.alerts import spend_limit_alerts
 from revledger.streaming.dedup import usage_stream_dedup
 from revledger.streaming.reports import sale_revenue_streaming, usage_revenue_streaming
@@ -89,6 +91,28 @@ def test_dedup_stream_writes_each_distinct_row_once(spark, odd):
     assert {k: v[1] for k, v in report.items()} == distinct
 
 
+def test_copies_are_dropped_in_the_shuffle_that_spreads_the_files(spark, odd):
+    usage = spark.read.parquet(os.path.join(odd, "sub_usage_charge.parquet"))
+    found = dedup.first_copies(spread_by_load(usage))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert found.exceptAll(usage.distinct()).isEmpty() and found.count() == usage.distinct().count()
+
+
+@pytest.mark.parametrize("many", [2, 10_000])
+def test_records_sent_over_and_over_come_once(spark, monkeypatch, many):
+    monkeypatch.setattr(dedup, "MANY_ROWS", many)
+    time = dt.datetime(2024, 3, 1, 10)
+    rows = [(1, time, None, "20240301")] * 5 + [(1, time, "a", "20240301")] * 2 + [(1, time, "a", "20240302"), (None, None, None, "20240302"), (None, None, None, "20240302")]
+    usage = spark.createDataFrame(rows, "sub_id long, sta_datetime timestamp, isdn string, input_time string").repartition(3)
+    few = dedup.with_few_copies(usage)
+    assert few.count() == (5 if many == 2 else 10)
+    assert sorted(map(tuple, dedup.first_copies(spread_by_load(few)).collect()), key=repr) == sorted(set(rows), key=repr)
+    target = os.path.join(tempfile.mkdtemp(prefix="dedup-"), "clean")
+    for batch in (0, 1):
+        dedup.DedupSink(target)(usage, batch)
+        assert spark.read.schema(usage.schema).parquet(target).count() == 4
+
+
 def test_alerts_are_written_once_when_their_load_is_complete(spark):
     root, out = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="alerts-")
     os.makedirs(os.path.join(root, "sub_usage_charge.parquet"))
